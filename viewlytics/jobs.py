@@ -10,8 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlytics.operators import kpis, sessions, silver
-from viewlytics.session import ensure_utc
+from viewlytics.operators import delivery as _delivery
+from viewlytics.operators import engagement, keys, kpis, quality, sessions, silver
+from viewlytics.operators import last_watched as _lw
+from viewlytics.plans import warehouse
+from viewlytics.session import ensure_utc, new_work_dir
+from viewlytics.sources import landing
+from viewlytics.sources.tables import TableStore
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -145,3 +150,179 @@ def conversion_by_signup_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.sessionize_events(Silver(spark, data_dir).events)
+
+
+# --- analytics -------------------------------------------------------------
+
+
+
+def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.user_engagement_summary(Silver(spark, data_dir).sessions)
+
+
+def video_watch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.video_watch_stats(Silver(spark, data_dir).events)
+
+
+def distinct_viewers_per_video_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.distinct_viewers_per_video_approx(Silver(spark, data_dir).events)
+
+
+def top_videos_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Silver(spark, data_dir)
+    return engagement.top_videos_by_genre(s.events, s.videos)
+
+
+def top_users_by_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.top_users_by_watch_time(Silver(spark, data_dir).events)
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.daily_active_users(Silver(spark, data_dir).events)
+
+
+def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.daily_active_users_approx(Silver(spark, data_dir).events)
+
+
+def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.hourly_event_counts(Silver(spark, data_dir).events)
+
+
+def genre_watch_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Silver(spark, data_dir)
+    return engagement.genre_watch_time_daily(s.events, s.videos)
+
+
+def session_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.session_duration_percentiles(Silver(spark, data_dir).sessions)
+
+
+# --- data quality ----------------------------------------------------------
+
+
+def clean_and_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.clean_and_deduplicate(read_table(spark, data_dir, "raw_events"))
+
+
+def unparsed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unparsed_timestamps(read_table(spark, data_dir, "raw_events"))
+
+
+def event_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_id_collisions(Silver(spark, data_dir).events)
+
+
+def conflicting_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conflicting_user_rows(read_table(spark, data_dir, "raw_users"))
+
+
+def late_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.late_event_lines(read_table(spark, data_dir, "event_lines"))
+
+
+def redelivered_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.redelivered_event_lines(read_table(spark, data_dir, "event_lines"))
+
+
+def conversion_on_sessionized_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.conversion_on_sessionized_events(read_table(spark, data_dir, "raw_events"))
+
+
+def _silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    s = Silver(spark, data_dir)
+    return {
+        "dim_users": s.users,
+        "dim_videos": s.videos,
+        "dim_devices": s.devices,
+        "fact_events": s.events,
+        "fact_sessions": s.sessions,
+    }
+
+
+def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keys.audit_primary_keys(_silver_tables(spark, data_dir))
+
+
+def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keys.audit_foreign_keys(_silver_tables(spark, data_dir))
+
+
+# --- landing log and last watched -----------------------------------------
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "event_lines")
+
+
+def load_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.load_events_json(_lines(spark, data_dir))
+
+
+def scan_events_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.scan_events_tolerant(_lines(spark, data_dir))
+
+
+def malformed_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.malformed_event_lines(_lines(spark, data_dir))
+
+
+def engagement_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lw.engagement_events(scan_events_tolerant(spark, data_dir))
+
+
+def last_watched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lw.last_watched(engagement_events(spark, data_dir))
+
+
+def last_watched_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lw.last_watched_payload(last_watched(spark, data_dir))
+
+
+def post_last_watched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry-run delivery of every user's update (nothing leaves the cluster)."""
+    return _delivery.post_last_watched(last_watched_payload(spark, data_dir))
+
+
+def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _delivery.sync_summary(post_last_watched(spark, data_dir))
+
+
+def sync_last_watched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry-run sync; outcomes and malformed lines go to a fresh shared folder."""
+    return warehouse.sync_last_watched(spark, _lines(spark, data_dir), new_work_dir(spark, "sync"))
+
+
+# --- warehouse -------------------------------------------------------------
+
+
+def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver tables from the raw tables taken as bronze, in a fresh store."""
+    store = TableStore(spark, new_work_dir(spark, "warehouse"))
+    bronze = {n: read_table(spark, data_dir, n) for n in ("raw_users", "raw_videos", "raw_devices", "raw_events")}
+    return warehouse.build_silver(spark, store, bronze)
+
+
+def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold tables from silver computed on the raw tables, in a fresh store."""
+    store = TableStore(spark, new_work_dir(spark, "warehouse"))
+    s = Silver(spark, data_dir)
+    store.replace(s.videos, "silver", "dim_videos")
+    store.replace(s.events, "silver", "fact_events")
+    store.replace(sessions.fact_sessions(store.read("silver", "fact_events")), "silver", "fact_sessions")
+    return warehouse.build_gold(spark, store)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh into a fresh store; the CSV tables are taken as loaded."""
+    store = TableStore(spark, new_work_dir(spark, "warehouse"))
+    return warehouse.refresh_warehouse(
+        spark,
+        store,
+        read_table(spark, data_dir, "raw_users"),
+        read_table(spark, data_dir, "raw_videos"),
+        read_table(spark, data_dir, "raw_devices"),
+        _lines(spark, data_dir),
+    )
