@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlytics.operators import delivery as _delivery
-from viewlytics.operators import engagement, keys, kpis, quality, sessions, silver
+from viewlytics.operators import anomalies, engagement, keys, kpis, propensity, quality, sessions, silver
 from viewlytics.operators import last_watched as _lw
 from viewlytics.plans import warehouse
 from viewlytics.session import ensure_utc, new_work_dir
@@ -326,3 +326,16 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "raw_devices"),
         _lines(spark, data_dir),
     )
+
+
+# --- models ----------------------------------------------------------------
+
+
+def drop_off_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.drop_off_anomalies(kpi_device_drop_off(spark, data_dir))
+
+
+def retention_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Silver(spark, data_dir)
+    feats = propensity.first_session_features(s.sessions, s.events, s.videos, s.users)
+    return propensity.retention_propensity_model(feats)
