@@ -63,12 +63,13 @@ def last_watched_payload(latest: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) of the last-watched chain, used by the tests.
 def _scan_sql() -> str:
     fields = ", ".join(
-        f"json_extract_string(trim(line), '$.\"{c}\"') AS \"{c}\""
+        f"CASE WHEN ok THEN json_extract_string(trim(line), '$.\"{c}\"') END AS \"{c}\""
         for c in ("user_id", "video_id", "timestamp", "event_name")
     )
     return f"""
-sc AS (SELECT file_name, line_no, {fields} FROM event_lines
-       WHERE regexp_matches(line, '\\S') AND CASE WHEN json_valid(trim(line)) THEN json_type(trim(line)) = 'OBJECT' ELSE false END)"""
+cl AS (SELECT *, CASE WHEN json_valid(trim(line)) THEN json_type(trim(line)) = 'OBJECT' ELSE false END AS ok
+       FROM event_lines WHERE regexp_matches(line, '\\S')),
+sc AS (SELECT file_name, line_no, {fields} FROM cl WHERE ok)"""
 
 
 SCAN_EVENTS_TOLERANT_SQL = "WITH " + _scan_sql() + "\nSELECT * FROM sc"
