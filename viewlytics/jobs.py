@@ -8,13 +8,15 @@ Every job returns a DataFrame and leaves the action to the caller.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlytics.operators import delivery as _delivery
 from viewlytics.operators import anomalies, engagement, keys, kpis, propensity, quality, sessions, silver
 from viewlytics.operators import last_watched as _lw
 from viewlytics.plans import warehouse
-from viewlytics.session import ensure_utc, new_work_dir
+from viewlytics.session import ensure_utc, new_work_dir, shared_root
 from viewlytics.sources import landing
 from viewlytics.sources.tables import TableStore
 
@@ -51,9 +53,15 @@ class Silver:
     def devices(self) -> DataFrame:
         return silver.dim_devices(self.raw("raw_devices"))
 
-    @property
+    @functools.cached_property
     def sessions(self) -> DataFrame:
-        return sessions.fact_sessions(self.events)
+        """The session fact, computed once and checkpointed in the shared folder.
+
+        Several KPIs read it more than once; materialising it avoids
+        re-aggregating the events for each use and cuts the lineage.
+        """
+        shared_root(self.spark)
+        return sessions.fact_sessions(self.events).checkpoint()
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:

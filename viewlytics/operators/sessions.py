@@ -87,11 +87,14 @@ def session_ranks(events: DataFrame) -> DataFrame:
 
 
 def fact_sessions(events: DataFrame) -> DataFrame:
-    """One row per ``(session_id, user_id)``: totals, first touch and rank."""
-    totals = session_totals(events)
-    first = session_first_touch(events)
-    joined = totals.join(first, "session_id")
-    return rank_sessions(joined).select(*SESSION_COLUMNS)
+    """One row per ``(session_id, user_id)``: totals, first touch and rank.
+
+    Every session of the totals has a first touch (both come from the same
+    events), so sessions are ranked before the first touch is joined; the
+    ranking's offset table then only needs the totals.
+    """
+    ranked = rank_sessions(session_totals(events))
+    return ranked.join(session_first_touch(events), "session_id").select(*SESSION_COLUMNS)
 
 
 def nth_sessions(sessions: DataFrame, n: int = 2) -> DataFrame:
