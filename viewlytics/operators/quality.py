@@ -149,3 +149,50 @@ SELECT arg_min(file_name, (file_name, line_no)) AS first_file_name,
        arg_min(line_no, (file_name, line_no)) AS first_line_no, count(*) AS copies
 FROM event_lines WHERE regexp_matches(line, '\\S')
 GROUP BY line HAVING count(*) >= 2"""
+
+
+def _late_lines_sql() -> str:
+    from viewlytics.operators.silver import instant_sql
+    from viewlytics.sources.landing import _object_lines_sql
+
+    pattern = "'date=(\\d{4}-\\d{2}-\\d{2})/hour=(\\d{2})'"
+    file_hour = (
+        f"CASE WHEN regexp_extract(file_name, {pattern}, 1) <> '' THEN "
+        f"CAST(regexp_extract(file_name, {pattern}, 1) || ' ' || regexp_extract(file_name, {pattern}, 2) "
+        f"|| ':00:00' AS TIMESTAMP) END"
+    )
+    ts = "CASE WHEN ok THEN json_extract_string(trim(line), '$.\"timestamp\"') END"
+    return f"""
+WITH o AS (SELECT file_name, {ts} AS ts, {file_hour} AS fh FROM {_object_lines_sql()} WHERE ok),
+p AS (SELECT file_name, {instant_sql('ts')} AS t, fh FROM o)
+SELECT file_name, count(*) AS object_lines, count(*) FILTER (WHERE t IS NULL) AS unparsed_lines,
+       count(*) FILTER (WHERE t < fh) AS late_lines
+FROM p GROUP BY file_name"""
+
+
+LATE_EVENT_LINES_SQL = _late_lines_sql()
+
+
+def _sessionized_conversion_sql() -> str:
+    from viewlytics.operators.silver import fact_events_sql
+
+    return f"""
+WITH fe AS ({fact_events_sql("(" + CLEAN_AND_DEDUPLICATE_SQL + ")")}),
+e AS (SELECT user_id, event_timestamp, event_name, value,
+             lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS prev
+      FROM fe WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_timestamp > prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY event_timestamp
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+      FROM e),
+t AS (SELECT user_id, n,
+             CASE WHEN count(*) FILTER (WHERE event_name = 'watch_time') = 0 THEN 0.0
+                  ELSE sum(value) FILTER (WHERE event_name = 'watch_time') END AS total
+      FROM s GROUP BY user_id, n)
+SELECT count(*) AS users,
+       count(*) FILTER (WHERE total >= 30 AND NOT isnan(total)) AS converted,
+       count(*) FILTER (WHERE total >= 30 AND NOT isnan(total)) * 100.0::DOUBLE / nullif(count(*), 0) AS percentage
+FROM t WHERE n = 1"""
+
+
+CONVERSION_ON_SESSIONIZED_EVENTS_SQL = _sessionized_conversion_sql()

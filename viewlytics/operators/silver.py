@@ -80,18 +80,31 @@ def fact_events(raw_events: DataFrame) -> DataFrame:
 # the tests to check the DataFrame versions row for row.
 _ISO_INSTANT_SQL = r"'^\d{4}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}:\d{2})?$'"
 
-FACT_EVENTS_SQL = f"""
+
+
+def instant_sql(text: str) -> str:
+    """DuckDB expression parsing event-time text as :func:`safe_timestamp` does."""
+    return (
+        f"CASE WHEN regexp_matches({text}, {_ISO_INSTANT_SQL}) "
+        f"THEN timezone('UTC', try_cast(CASE WHEN regexp_matches({text}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') "
+        f"THEN {text} ELSE {text} || 'Z' END AS TIMESTAMPTZ)) END"
+    )
+
+
+def fact_events_sql(source: str = "raw_events") -> str:
+    """DuckDB SQL of :func:`fact_events` over ``source`` (a table name or subquery)."""
+    return f"""
 SELECT md5(session_id || "timestamp" || event_name) AS event_id,
        session_id, user_id, video_id, event_name,
-       CASE WHEN regexp_matches("timestamp", {_ISO_INSTANT_SQL})
-            THEN timezone('UTC', try_cast(CASE WHEN regexp_matches("timestamp", '(Z|[+-]\\d{{2}}:\\d{{2}})$')
-                                               THEN "timestamp" ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ))
-       END AS event_timestamp,
+       {instant_sql('"timestamp"')} AS event_timestamp,
        CAST(value AS DOUBLE) AS value,
        device_os, app_version
-FROM raw_events
+FROM {source}
 """
 
+
+FACT_EVENTS_SQL = fact_events_sql()
+
 DIM_USERS_SQL = r"""
 SELECT user_id,
        CASE WHEN regexp_matches(trim(signup_date, E' \t\r\n'), '^\d{1,2}/\d{1,2}/\d{4}$')

@@ -194,3 +194,22 @@ def malformed_event_lines(lines: DataFrame, width: int = 50) -> DataFrame:
 def _first_code_points(text: Column, n: int) -> Column:
     # Spark's substring counts code points, as the snippet requires.
     return F.substring(text, 1, n)
+
+
+# Reference SQL (DuckDB) of the landing-log loaders, used by the tests.
+def _object_lines_sql() -> str:
+    return """(SELECT *, CASE WHEN json_valid(trim(line)) THEN json_type(trim(line)) = 'OBJECT' ELSE false END AS ok
+       FROM event_lines WHERE regexp_matches(line, '\\S'))"""
+
+
+def event_records_sql(keep_position: bool) -> str:
+    """DuckDB SQL of :func:`event_records`."""
+    fields = ", ".join(
+        f"CASE WHEN ok THEN json_extract_string(trim(line), '$.\"{c}\"') END AS \"{c}\"" for c in EVENT_COLUMNS
+    )
+    position = "file_name, line_no, " if keep_position else ""
+    return f"SELECT {position}{fields} FROM {_object_lines_sql()} WHERE ok"
+
+
+LOAD_EVENTS_JSON_SQL = event_records_sql(False)
+EVENT_RECORDS_SQL = event_records_sql(True)

@@ -155,3 +155,21 @@ def sessionize_stream(
         batch.write.mode("overwrite").parquet(_batch_path(out, batch_id))
 
     return _start(built, write_batch, checkpoint, "append", available_now, None)
+
+
+# Reference SQL (DuckDB) of the final state of the streams, used by the tests:
+# the batch answers over every JSON-object line of the log.
+def _over_landing(body: str) -> str:
+    from viewlytics.operators.silver import fact_events_sql
+    from viewlytics.sources.landing import LOAD_EVENTS_JSON_SQL
+
+    return f"WITH fe AS ({fact_events_sql('(' + LOAD_EVENTS_JSON_SQL + ')')}),\n{body}"
+
+
+def _session_totals_sql() -> str:
+    from viewlytics.operators.sessions import _TOTALS_CTE
+
+    return _over_landing(_TOTALS_CTE + "\nSELECT * FROM tot")
+
+
+SESSION_TOTALS_STREAM_SQL = _session_totals_sql()
