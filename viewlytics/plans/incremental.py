@@ -17,7 +17,6 @@ from viewlytics.operators import sessions, silver
 from viewlytics.schemas import EVENT_COLUMNS
 from viewlytics.session import ensure_utc, list_dir, path_exists
 from viewlytics.sources import landing
-from viewlytics.sources.tables import TableStore
 
 
 def _committed_runs(spark: SparkSession, ledger_dir: str) -> list[int]:
@@ -106,28 +105,70 @@ def bronze_events(spark: SparkSession, bronze_dir: str, ledger_dir: str) -> Data
 class SessionFactUpsert:
     """Keeps a stored ``fact_sessions`` current as landing files arrive.
 
-    Each run loads the new files (see :func:`load_new_files`), recomputes
-    every session that gained events from all of its stored events, and
-    renumbers the sessions of every user owning a changed session; all other
-    rows are carried over as stored. The new table is written as a new
-    version of the store before the run is committed, and recomputing from
-    stored events makes a repeated run harmless.
+    The stored fact is partitioned by ``user_bucket``, a hash bucket of
+    ``user_id``, so all sessions of a user share a bucket. Each run loads
+    the new files (see :func:`stage_new_files`), recomputes every session
+    that gained events from all of its stored events, renumbers the sessions
+    of every user owning a changed session, and rewrites only the buckets of
+    those users; other buckets are not touched.
+
+    A run first writes the new content of its buckets to
+    ``staging/run=<n>`` and only then overwrites those buckets, and commits
+    the run in the ledger last. A run found staged but uncommitted (stopped
+    during the overwrite) is replayed from its staging copy before anything
+    else, so a stop at any point leaves a table that the next run completes.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self.bronze_dir = f"{self.root}/bronze_events"
         self.quarantine_dir = f"{self.root}/bronze_rejected"
         self.ledger_dir = f"{self.root}/ledger"
-        self.store = TableStore(spark, f"{self.root}/tables")
+        self.staging_dir = f"{self.root}/staging"
+        self.fact_dir = f"{self.root}/fact_sessions"
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(F.col("user_id")), F.lit(self.buckets)).cast("int")
+
+    def _stored(self) -> DataFrame:
+        # Dynamic partition overwrite leaves no _SUCCESS at the root; the
+        # staging copy and the ledger guarantee the buckets are complete.
+        if any(n.startswith("user_bucket=") for n in list_dir(self.spark, self.fact_dir)):
+            return self.spark.read.parquet(self.fact_dir)
+        schema = ", ".join(
+            f"{c} {t}" for c, t in (
+                ("session_id", "string"), ("user_id", "string"), ("session_start_time", "timestamp"),
+                ("session_end_time", "timestamp"), ("total_watch_time", "double"),
+                ("has_heart_reaction", "boolean"), ("first_video_id", "string"),
+                ("first_device_os", "string"), ("first_app_version", "string"),
+                ("session_rank", "bigint"), ("user_bucket", "int"),
+            )
+        )
+        return self.spark.createDataFrame([], schema)
+
+    def _apply(self, run: int) -> None:
+        staged = self.spark.read.parquet(f"{self.staging_dir}/run={run:08d}")
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("user_bucket")
+            .parquet(self.fact_dir)
+        )
+        commit_run(self.spark, self.bronze_dir, self.quarantine_dir, self.ledger_dir, run)
+
+    def _replay_unfinished(self) -> None:
+        runs = _committed_runs(self.spark, self.ledger_dir)
+        pending = (runs[-1] if runs else 0) + 1
+        if path_exists(self.spark, f"{self.staging_dir}/run={pending:08d}/_SUCCESS"):
+            self._apply(pending)
 
     def run(self, landing_lines: DataFrame) -> None:
         ensure_utc(self.spark)
         spark = self.spark
-        run, _ = stage_new_files(
-            spark, landing_lines, self.bronze_dir, self.quarantine_dir, self.ledger_dir
-        )
+        self._replay_unfinished()
+        run, _ = stage_new_files(spark, landing_lines, self.bronze_dir, self.quarantine_dir, self.ledger_dir)
         run_dir = f"run={run:08d}"
         committed = committed_rows(spark, self.bronze_dir, self.ledger_dir)
         this_run = spark.read.parquet(f"{self.bronze_dir}/{run_dir}")
@@ -140,35 +181,36 @@ class SessionFactUpsert:
         touched_events = all_events.join(changed, "session_id", "left_semi")
         recomputed = sessions.session_totals(touched_events).join(
             sessions.session_first_touch(touched_events), "session_id"
+        ).withColumn("user_bucket", self._bucket())
+        stored = self._stored()
+        buckets = (
+            recomputed.select("user_bucket")
+            .union(stored.join(changed, "session_id", "left_semi").select("user_bucket"))
+            .distinct()
         )
-        if self.store.exists("silver", "fact_sessions"):
-            stored = self.store.read("silver", "fact_sessions")
-        else:
-            stored = spark.createDataFrame([], recomputed.schema.add("session_rank", "long"))
-        kept = stored.join(changed, "session_id", "left_anti")
+        # Only the affected buckets are read back (the semi-join on the
+        # partition column lets Spark prune the others).
+        in_buckets = stored.join(buckets, "user_bucket", "left_semi").join(changed, "session_id", "left_anti")
         users = recomputed.select("user_id").union(
             stored.join(changed, "session_id", "left_semi").select("user_id")
         ).distinct()
-        users = users.select(F.col("user_id").isNull().alias("__un"), F.coalesce("user_id", F.lit("")).alias("__uv"))
-
-        def with_user_key(df: DataFrame) -> DataFrame:
-            return df.withColumn("__un", F.col("user_id").isNull()).withColumn(
-                "__uv", F.coalesce("user_id", F.lit(""))
-            )
-
-        kept_k = with_user_key(kept)
-        untouched = kept_k.join(users, ["__un", "__uv"], "left_anti").drop("__un", "__uv")
+        user_key = [F.col("user_id").isNull().alias("__un"), F.coalesce("user_id", F.lit("")).alias("__uv")]
+        users = users.select(*user_key)
+        keyed = in_buckets.select("*", *user_key)
+        untouched = keyed.join(users, ["__un", "__uv"], "left_anti").drop("__un", "__uv")
         to_rank = (
-            with_user_key(kept).join(users, ["__un", "__uv"], "left_semi").drop("__un", "__uv", "session_rank")
+            keyed.join(users, ["__un", "__uv"], "left_semi")
+            .drop("__un", "__uv", "session_rank")
             .unionByName(recomputed)
         )
-        reranked = sessions.rank_sessions(to_rank).select(*sessions.SESSION_COLUMNS)
-        table = untouched.select(*sessions.SESSION_COLUMNS).unionByName(reranked)
-        self.store.replace(table, "silver", "fact_sessions")
-        commit_run(spark, self.bronze_dir, self.quarantine_dir, self.ledger_dir, run)
+        reranked = sessions.rank_sessions(to_rank)
+        columns = [*sessions.SESSION_COLUMNS, "user_bucket"]
+        content = untouched.select(*columns).unionByName(reranked.select(*columns))
+        content.write.mode("overwrite").parquet(f"{self.staging_dir}/{run_dir}")
+        self._apply(run)
 
     def table(self) -> DataFrame:
-        return self.store.read("silver", "fact_sessions")
+        return self._stored().select(*sessions.SESSION_COLUMNS)
 
 
 # Reference SQL (DuckDB) of the end state after every file has arrived, used by the tests.
