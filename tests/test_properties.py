@@ -120,3 +120,15 @@ def test_propensity_learns_a_planted_signal(spark):
     hits = sum((r["propensity"] >= 0.5) == r["returned"] for r in test)
     assert hits / len(test) > 0.9
     assert scored.count() == 600
+
+
+def test_reset_then_append(spark):
+    store = TableStore(spark, new_work_dir(spark, "wh-append"))
+    warehouse.create_bronze_tables(store)
+    assert store.read("bronze", "raw_users").count() == 0
+    users = golden.frames(spark)["raw_users"]
+    warehouse.append_table(store, users, "bronze", "raw_users")
+    warehouse.append_table(store, users, "bronze", "raw_users")
+    assert store.read("bronze", "raw_users").count() == 12
+    warehouse.create_bronze_tables(store)
+    assert store.read("bronze", "raw_users").count() == 0

@@ -37,6 +37,22 @@ def _counts(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def create_bronze_tables(store: TableStore) -> None:
+    """Create or reset the four bronze tables as empty tables with their fixed schemas."""
+    for name, schema in BRONZE_SCHEMAS.items():
+        store.reset("bronze", name, schema)
+
+
+def append_table(store: TableStore, df: DataFrame, layer: str, name: str) -> None:
+    """Add loaded rows to a stored table."""
+    store.append(df, layer, name)
+
+
+def replace_table(store: TableStore, df: DataFrame, layer: str, name: str) -> int:
+    """Store a result as the new version of a table, all-or-nothing; returns its rows."""
+    return store.replace(df, layer, name)
+
+
 def load_bronze(
     spark: SparkSession,
     store: TableStore,
@@ -51,8 +67,7 @@ def load_bronze(
     is the landing log as ``(file_name, line_no, line)``. Lines that are not
     JSON objects go to a quarantine table with their position and text.
     """
-    for name, schema in BRONZE_SCHEMAS.items():
-        store.reset("bronze", name, schema)
+    create_bronze_tables(store)
     loaded = {
         "raw_users": store.replace(_csv(spark, users, landing.read_users_csv), "bronze", "raw_users"),
         "raw_videos": store.replace(_csv(spark, videos, landing.read_videos_csv), "bronze", "raw_videos"),

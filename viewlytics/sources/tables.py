@@ -62,5 +62,17 @@ class TableStore:
         """Make the table empty with the given fixed schema."""
         self.replace(self.spark.createDataFrame([], schema), layer, name)
 
+    def append(self, df: DataFrame, layer: str, name: str) -> None:
+        """Add the rows of ``df`` to the current version of the table.
+
+        Spark's file commit makes the new files appear together when the job
+        commits; a table that does not exist yet is created.
+        """
+        current = self.current_path(layer, name)
+        if current is None:
+            self.replace(df, layer, name)
+        else:
+            df.write.mode("append").parquet(current)
+
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
