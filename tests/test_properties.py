@@ -132,3 +132,14 @@ def test_reset_then_append(spark):
     assert store.read("bronze", "raw_users").count() == 12
     warehouse.create_bronze_tables(store)
     assert store.read("bronze", "raw_users").count() == 0
+
+
+def test_sessionize_agrees_with_session_window(spark):
+    d = data_dir("sf0.01")
+    events = jobs.fact_events(spark, d).where("user_id IS NOT NULL AND event_timestamp IS NOT NULL")
+    windowed = events.groupBy("user_id", F.session_window("event_timestamp", "30 minutes 1 microsecond")).agg(
+        F.min("event_timestamp").alias("start"), F.max("event_timestamp").alias("end"), F.count(F.lit(1)).alias("n"))
+    want = sorted(map(tuple, windowed.select("user_id", "start", "end", "n").collect()), key=str)
+    got = sorted(map(tuple, jobs.sessionize_events(spark, d).select(
+        "user_id", "session_start", "session_end", "event_count").collect()), key=str)
+    assert got == want
