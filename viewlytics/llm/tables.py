@@ -14,10 +14,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder below the shared one and read it back.
 
     This cuts the lineage: a lost executor costs the tasks it ran, not the
-    steps before them.
+    steps before them. Spark deletes the shuffle files of those steps once the
+    driver's JVM has collected its garbage, so that is asked for here.
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -19,27 +19,25 @@ import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlytics.llm.ranges import key_ranges
 from viewlytics.llm.tables import batch_of, columns, stored
 from viewlytics.session import new_work_dir
 
 FILE_BYTES = 32_000_000
 #: Smaller payloads are stored again rather than referred to.
 REVISIT_BYTES = 100
-SHARD_ROWS = 20_000
+#: Pages in a shard.
+SHARD_ROWS = 5_000
 #: Payload bytes handed from a worker to Spark at once.
 BATCH_BYTES = 16_000_000
 RECORDS = columns("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
                   "payload_digest string, payload binary")
 MANIFEST = columns("file string, shard int, records long, bytes long")
-#: Every so many keys, by hash, one is drawn to set the bounds of the shards.
-BOUND_SAMPLE = 64
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "1970-01-01T00:00:00Z"
 
@@ -94,19 +92,6 @@ class _Shard:
         return name, self.shard, self.records, self.size
 
 
-def _bounds(pages: DataFrame, key: str, rows_per_shard: int) -> list[int]:
-    """Lower bounds of the shards after the first, from keys drawn by their hash.
-
-    The draw depends on the keys alone, so a rerun gives the same shards. It
-    thins out as rows grow: the driver gets about 64 keys a shard.
-    """
-    shards = max(1, -(-pages.count() // rows_per_shard))
-    step = max(1, rows_per_shard // BOUND_SAMPLE)
-    drawn = pages.select(key).where(F.col(key).isNotNull() & (F.pmod(F.xxhash64(key), F.lit(step)) == 0))
-    keys = sorted(r[0] for r in drawn.distinct().collect()) if shards > 1 else []
-    return sorted({keys[len(keys) * i // shards] for i in range(1, shards)}) if keys else []
-
-
 def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
                file_bytes: int = FILE_BYTES, rows_per_shard: int = SHARD_ROWS, date: str = DATE) -> DataFrame:
     """Write ``pages`` as WARC archives into ``folder`` (a URI that all workers see); return the manifest.
@@ -125,16 +110,11 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
               .where("copies > 1").drop("copies"))
     revisits = digests.join(firsts, "digest").where("key <> first").distinct()
 
-    bounds = np.array(_bounds(rows, "key", rows_per_shard), dtype=np.int64)
-
-    @F.pandas_udf("int")
-    def shard_of(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, keys.to_numpy(), side="right"))
-
+    ranges = key_ranges(rows, "key", rows_per_shard)
     both = rows.withColumn("first", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True)
-    both = both.withColumn("shard", shard_of(F.coalesce(F.col("key"), F.lit(-(1 << 63)))))
+    both = both.withColumn("shard", ranges.number(F.col("key")))
     # A page's reference, if it has one, comes right before the page.
-    ordered = both.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions(
+    ordered = both.repartitionById(ranges.count, "shard").sortWithinPartitions(
         "shard", "key", "digest", F.col("first").isNull(), "url")
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, known, seen, done = None, None, None, []
