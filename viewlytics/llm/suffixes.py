@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,11 @@ PART_BYTES = 32_000_000
 LOW = np.uint64(0xFFFFFFFF)
 
 SEEN = columns("part int, range int, hashes binary")
-STRETCH = columns("anchor long, doc long, mark long, first int, last int, body binary")
-COVER = columns("doc long, mark long, first int, last int")
+STRETCH = columns("anchor long, doc long, mark int, first int, last int, digest long, body binary")
+COVER = columns("doc long, mark int, first int, last int")
 KEPT = columns("doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-#: Bytes of stretches that are sorted together, unless one anchor alone has more.
-SORT_BYTES = 1_500_000
+#: Bytes of text that are hashed at once.
+SLICE_BYTES = 1_000_000
 
 
 def suffix_array(s: np.ndarray) -> np.ndarray:
@@ -88,14 +89,25 @@ def _pairs(text: np.ndarray, at: np.ndarray) -> np.ndarray:
     return ranks[at]
 
 
-def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with one anchor: index of the text, first and last start in it, anchor hash."""
+class Runs(NamedTuple):
+    """Runs of string starts with one anchor: text, first and last start in it, anchor, place and digest of the bytes."""
+
+    text: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    anchor: np.ndarray
+    place: np.ndarray
+    digest: np.ndarray
+
+
+def anchors(texts: list[bytes]) -> Runs:
+    """The runs of ``texts``; each of their 50-byte strings starts in exactly one."""
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     raw = np.frombuffer(b"".join(texts), dtype=np.uint8)
     n = len(raw) - LENGTH + 1
     if n < 1:
         none = np.zeros(0, dtype=np.int64)
-        return none, none, none, none.view(np.uint64)
+        return Runs(none, none, none, none.view(np.uint64), none, none)
     up, down = words._power_tables(len(raw) + 1)
     total = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum((raw + np.uint64(1)) * up[:len(raw)], out=total[1:])
@@ -116,10 +128,11 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     change = np.flatnonzero(valid[1:] & (~valid[:-1] | (place[1:] != place[:-1]) | (owner[1:] != owner[:-1]))) + 1
     first = np.concatenate([[0] if valid[0] else [], change]).astype(np.int64)
     if not len(first):
-        return first, first, first, first.view(np.uint64)
+        return Runs(first, first, first, first.view(np.uint64), first, first)
     last = np.minimum(np.concatenate([first[1:], [n]]) - 1, ends[owner[first]] - LENGTH)
     begin = (ends - sizes)[owner[first]]
-    return owner[first], first - begin, last - begin, grams[place[first]]
+    digest = words.mix((total[last + LENGTH] - total[first]) * down[first] + (last - first).astype(np.uint64))
+    return Runs(owner[first], first - begin, last - begin, grams[place[first]], first, digest.view(np.int64))
 
 
 def _counted(rows: DataFrame, parts: int) -> DataFrame:
@@ -129,9 +142,9 @@ def _counted(rows: DataFrame, parts: int) -> DataFrame:
             ranges, texts = batch.column("range").to_numpy(), batch.column("body").to_pylist()
             for begin, stop in words.slices(texts, 8_000_000):
                 held = []
-                for a, b in words.slices(texts[begin:stop]):
-                    doc, _, _, anchor = anchors(texts[begin + a:begin + b])
-                    held.append((doc + begin + a, anchor))
+                for a, b in words.slices(texts[begin:stop], SLICE_BYTES):
+                    runs = anchors(texts[begin + a:begin + b])
+                    held.append((runs.text + begin + a, runs.anchor))
                 doc, anchor = (np.concatenate(c) for c in zip(*held))
                 part, own = (anchor & LOW) % np.uint64(parts), ranges[doc]
                 value = (anchor >> np.uint64(32)).astype("<u4")
@@ -177,126 +190,156 @@ def _shared(part: int | None, held: list[tuple[int, np.ndarray]]) -> pa.RecordBa
     return batch_of(out, SEEN)
 
 
-def _covered(doc: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray,
-             bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first and last start of every run of strings that a smaller document holds."""
-    raw = np.frombuffer(b"".join(bodies), dtype=np.uint8)
-    ends = np.cumsum([len(b) for b in bodies])
-    starts = np.concatenate([[0], ends[:-1]])
-    digest = np.array([hash(b) for b in bodies])
-    order = np.lexsort((doc, digest, anchor))
-    same = np.zeros(len(order), dtype=bool)
-    same[1:] = (digest[order][1:] == digest[order][:-1]) & (anchor[order][1:] == anchor[order][:-1])
-    head = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-    # The stretch with the smallest document stands for all that are equal to it.
-    stand = np.empty(len(order), dtype=np.int64)
-    stand[order] = order[head]
-    whole = doc > doc[stand]
-    heads = order[~same]
-    groups, count = np.unique(anchor[heads], return_counts=True)
-    mixed = heads[np.isin(anchor[heads], groups[count > 1])]
-    rows, lows, highs = [np.flatnonzero(whole)], [first[whole]], [last[whole]]
-    if len(mixed):
-        text = np.concatenate([np.append(raw[starts[m]:ends[m]].astype(np.int64) + 1, 0) for m in mixed])
-        sizes = ends[mixed] - starts[mixed] + 1
-        begin = np.cumsum(sizes) - sizes
-        owner = np.repeat(np.arange(len(mixed)), sizes)
-        offset = np.arange(len(text)) - begin[owner]
-        ordered = suffix_array(text)
-        ordered = ordered[offset[ordered] <= (last - first)[mixed][owner[ordered]]]
-        equal = np.zeros(len(ordered), dtype=bool)
-        view = np.lib.stride_tricks.sliding_window_view(text.astype(np.uint16), LENGTH)
-        for a in range(1, len(ordered), 50_000):
-            b = min(a + 50_000, len(ordered))
-            equal[a:b] = (view[ordered[a:b]] == view[ordered[a - 1:b - 1]]).all(axis=1)
-        head = np.flatnonzero(~equal)
-        least = np.minimum.reduceat(doc[mixed][owner[ordered]], head)
-        later = np.zeros(len(text), dtype=bool)
-        later[ordered] = doc[mixed][owner[ordered]] > np.repeat(least, np.diff(np.append(head, len(ordered))))
-        edge = np.flatnonzero(np.diff(later, prepend=False, append=False))
-        index = {int(m): [] for m in mixed}
-        for a, b in zip(edge[::2], edge[1::2]):
-            index[int(mixed[owner[a]])].append((offset[a], offset[b - 1]))
-        # Equal stretches of the same document fare alike.
-        for row in np.flatnonzero(~whole & np.isin(stand, mixed)):
-            for a, b in index[int(stand[row])]:
-                rows.append(np.array([row]))
-                lows.append(np.array([first[row] + a]))
-                highs.append(np.array([first[row] + b]))
-    return np.concatenate(rows), np.concatenate(lows), np.concatenate(highs)
+def _gather(raw: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of many stretches one after another, and where each of them begins (and the last one ends)."""
+    ends = np.concatenate([[0], np.cumsum(size)])
+    return raw[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])], ends
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of text around shared anchors, from rows sorted by range: first its shared anchors, then its texts.
+def _firsts(*keys: np.ndarray) -> np.ndarray:
+    """For each row the first one, by the last key, that is equal in all other keys."""
+    order = np.lexsort(keys[::-1])
+    new = np.zeros(len(order), dtype=bool)
+    new[:1] = True
+    for key in keys[:-1]:
+        new[1:] |= key[order][1:] != key[order][:-1]
+    out = np.empty(len(order), dtype=np.int64)
+    out[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    return out
 
-    A stretch that a smaller document of the same range holds is settled here
-    and has no body, so a very common one leaves each range once.
-    """
-    now, shared, parts, seen, ready = None, [], 1, {}, None
+
+class _Stretches(NamedTuple):
+    """Columns of :data:`STRETCH`, with the bodies in one buffer."""
+
+    anchor: np.ndarray
+    doc: np.ndarray
+    mark: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    digest: np.ndarray
+
+    def batch(self, raw: np.ndarray, ends: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
+        body = pa.BinaryArray.from_buffers(pa.binary(), len(self.doc), [
+            pa.array(~settled).buffers()[1], pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(raw)])
+        return pa.RecordBatch.from_arrays([*(pa.array(c) for c in self[:2]), *(
+            pa.array(c.astype(np.int32)) for c in self[2:5]), pa.array(self.digest), body], STRETCH.names)
+
+    def take(self, rows: np.ndarray) -> _Stretches:
+        return _Stretches(*(c[rows] for c in self))
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of text around shared anchors, from rows sorted by range: first its shared anchors and copies, then its texts."""
+    now, shared, copies, parts, ready = None, [], set(), 1, None
     for batch in batches:
-        kinds = batch.column("kind").to_numpy()
-        out, texts = [], []
+        rows = []
         for own, kind, part, doc, mark, body in zip(*(c.to_pylist() for c in batch.columns)):
             if own != now:
-                out += _cut(texts, ready, parts, seen) if texts else []
-                now, shared, seen, texts, ready = own, [], {}, [], None
+                yield from _cut(rows, ready, parts)
+                now, shared, copies, rows, ready = own, [], set(), [], None
+            if kind == 0 and body is None:
+                copies.add((doc, mark))
+                continue
             if kind == 0:
                 parts = doc
                 shared.append(np.frombuffer(body, dtype="<u4").astype(np.uint64) << np.uint64(32) | np.uint64(part))
-            else:
-                if ready is None:
-                    ready = np.sort(np.concatenate(shared)) if shared else np.zeros(0, np.uint64)
-                    shared = []
-                texts.append((doc, mark, body))
-        if texts:
-            out += _cut(texts, ready, parts, seen)
-        if len(kinds):
-            yield batch_of(out, STRETCH)
-
-
-def _cut(rows: list[tuple], shared: np.ndarray, parts: int, seen: dict[int, int]) -> list[tuple]:
-    if not len(shared):
-        return []
-    out, bodies = [], [b for _, _, b in rows]
-    for a, b in words.slices(bodies):
-        owner, first, last, anchor = anchors(bodies[a:b])
-        name = anchor & ~LOW | (anchor & LOW) % np.uint64(parts)
-        at = np.minimum(np.searchsorted(shared, name), len(shared) - 1)
-        hit = shared[at] == name
-        for i, low, high, key in zip(owner[hit].tolist(), first[hit].tolist(), last[hit].tolist(),
-                                     anchor[hit].view(np.int64).tolist()):
-            doc, mark, body = rows[a + i]
-            piece = body[low:high + LENGTH]
-            if seen.setdefault((key, piece), doc) < doc:
-                out.append((mark, doc, mark, low, high, None))
-            else:
-                out.append((key, doc, mark, low, high, piece))
-    return out
+                continue
+            if ready is None:
+                ready, shared = np.sort(np.concatenate(shared or [np.zeros(0, np.uint64)])), []
+            if (doc, mark) not in copies:
+                rows.append((doc, mark, body))
+        yield from _cut(rows, ready, parts)
+
+
+def _cut(rows: list[tuple], shared: np.ndarray | None, parts: int) -> Iterator[pa.RecordBatch]:
+    """Stretches of some texts. One that a smaller document among them holds too is settled and has no body."""
+    if not rows or not len(shared):
+        return
+    doc, mark = (np.array(c, dtype=np.int64) for c in list(zip(*rows))[:2])
+    bodies = [b for _, _, b in rows]
+    for a, b in words.slices(bodies, SLICE_BYTES):
+        runs = anchors(bodies[a:b])
+        name = runs.anchor & ~LOW | (runs.anchor & LOW) % np.uint64(parts)
+        hit = shared[np.minimum(np.searchsorted(shared, name), len(shared) - 1)] == name
+        text, first, last, anchor, place, digest = (c[hit] for c in runs)
+        found = _Stretches(anchor.view(np.int64), doc[a:b][text], mark[a:b][text], first, last, digest)
+        if not len(text):
+            continue
+        settled = found.doc > found.doc[_firsts(found.anchor, digest, found.doc)]
+        # Settled stretches meet no others, so they may go anywhere.
+        found = found._replace(anchor=np.where(settled, found.digest ^ found.doc, found.anchor))
+        raw, ends = _gather(np.frombuffer(b"".join(bodies[a:b]), dtype=np.uint8), place,
+                            np.where(settled, 0, last - first + LENGTH))
+        yield found.batch(raw, ends, settled)
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Covered starts from stretches sorted by anchor."""
-    held, size = [], 0
+    """Covered starts from stretches sorted by anchor; an anchor's stretches are handled together."""
+    held, text = None, None
     for batch in batches:
-        out = []
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if row[5] is None:
-                out.append(row[1:5])
-                continue
-            if size > SORT_BYTES and row[0] != held[-1][0]:
-                out += _sorted(held)
-                held, size = [], 0
-            held.append(row)
-            size += len(row[5])
-        yield batch_of(out, COVER)
+        found = _Stretches(*(c.to_numpy().astype(np.int64) for c in batch.columns[:6]))
+        body = batch.column(6)
+        settled = body.is_null().to_numpy(zero_copy_only=False)
+        _, offsets, data = body.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int32)[body.offset:body.offset + len(body) + 1].astype(np.int64)
+        raw = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)
+        yield _covers(found, settled.nonzero()[0], found.first[settled], found.last[settled])
+        rows = np.flatnonzero(~settled)
+        new, (raw, ends) = found.take(rows), _gather(raw, offsets[rows], offsets[rows + 1] - offsets[rows])
+        if held:
+            new = _Stretches(*(np.concatenate(c) for c in zip(held, new)))
+            raw, ends = np.concatenate([text[0], raw]), np.concatenate([text[1], ends[1:] + text[1][-1]])
+        if len(rows):
+            stop = int(np.searchsorted(new.anchor, new.anchor[-1]))
+            yield _sorted(new.take(np.arange(stop)), raw, ends)
+            held, text = new.take(np.arange(stop, len(new.doc))), (raw[ends[stop]:], ends[stop:] - ends[stop])
     if held:
-        yield batch_of(_sorted(held), COVER)
+        yield _sorted(held, *text)
 
 
-def _sorted(held: list[tuple]) -> list[tuple]:
-    anchor, doc, mark, first, last = (np.array(c, dtype=np.int64) for c in list(zip(*held))[:5])
-    row, low, high = _covered(doc, first, last, anchor, [r[5] for r in held])
-    return list(zip(doc[row].tolist(), mark[row].tolist(), low.tolist(), high.tolist()))
+def _covers(found: _Stretches, rows: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(found.doc[rows]), pa.array(found.mark[rows].astype(np.int32)), pa.array(
+        first.astype(np.int32)), pa.array(last.astype(np.int32))], COVER.names)
+
+
+def _sorted(found: _Stretches, raw: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Runs of strings that a smaller document holds."""
+    anchor, doc, _, first, last, digest = found
+    # The stretch with the smallest document stands for all that are equal to it.
+    stand = _firsts(anchor, digest, doc)
+    whole = doc > doc[stand]
+    heads = np.unique(stand)
+    groups, count = np.unique(anchor[heads], return_counts=True)
+    mixed = heads[np.isin(anchor[heads], groups[count > 1])]
+    if not len(mixed):
+        return _covers(found, np.flatnonzero(whole), first[whole], last[whole])
+    # Each stretch is followed by a 0, which no text holds.
+    sizes = ends[mixed + 1] - ends[mixed] + 1
+    text, bounds = _gather(np.append(raw.astype(np.int64) + 1, 0), ends[mixed], sizes)
+    text[bounds[1:] - 1] = 0
+    owner = np.repeat(np.arange(len(mixed)), sizes)
+    offset = np.arange(len(text)) - bounds[owner]
+    ordered = suffix_array(text)
+    ordered = ordered[offset[ordered] <= (last - first)[mixed][owner[ordered]]]
+    equal = np.zeros(len(ordered), dtype=bool)
+    view = np.lib.stride_tricks.sliding_window_view(text.astype(np.uint16), LENGTH)
+    for a in range(1, len(ordered), 50_000):
+        b = min(a + 50_000, len(ordered))
+        equal[a:b] = (view[ordered[a:b]] == view[ordered[a - 1:b - 1]]).all(axis=1)
+    head, docs = np.flatnonzero(~equal), doc[mixed][owner[ordered]]
+    later = np.zeros(len(text), dtype=bool)
+    later[ordered] = docs > np.repeat(np.minimum.reduceat(docs, head), np.diff(np.append(head, len(ordered))))
+    edge = np.flatnonzero(np.diff(later, prepend=False, append=False))
+    low, high = edge[::2], edge[1::2] - 1
+    # Equal stretches of the same document fare alike.
+    rows = np.flatnonzero(~whole & np.isin(stand, mixed))
+    at = np.searchsorted(mixed, stand[rows])
+    count = np.bincount(owner[low], minlength=len(mixed))
+    run, _ = _gather(np.arange(len(low)), (np.cumsum(count) - count)[at], count[at])
+    rows = np.repeat(rows, count[at])
+    return _covers(found, np.concatenate([np.flatnonzero(whole), rows]),
+                   np.concatenate([first[whole], first[rows] + offset[low[run]]]),
+                   np.concatenate([last[whole], first[rows] + offset[high[run]]]))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,20 +381,27 @@ def remove_repeated_bytes(df: DataFrame, key: str = "doc_id", text: str = "text"
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = df.select(F.col(key).cast("long").alias("doc"), body.alias("body")).select(
         ranges.number(F.col("doc")).alias("range"), F.coalesce("doc", F.lit(LEAST)).alias("doc"),
-        F.xxhash64("body").alias("mark"), "body")
+        F.hash("body").alias("mark"), "body")
     size = df.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     parts = int(1 + size // PART_BYTES)
-    shared = stored(_counted(rows, parts), "shared-anchors")
-
-    both = rows.select("range", F.lit(1).alias("kind"), F.lit(0).alias("part"), "doc", "mark", "body").unionByName(
-        shared.select("range", F.lit(0).alias("kind"), "part", F.lit(parts).cast("long").alias("doc"),
-                      F.lit(0).cast("long").alias("mark"), F.col("hashes").alias("body")))
+    shared = stored(_counted(rows, parts), "shared-anchors", release=True)
+
+    # A whole text that a smaller document has too needs no further look.
+    texts = rows.select("range", "doc", "mark", F.length("body").alias("size"), F.sha2("body", 256).alias("digest"))
+    firsts = texts.groupBy("digest").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    copies = stored(texts.join(firsts, "digest").where(f"doc > low and size >= {LENGTH}").select(
+        "range", "doc", "mark", F.lit(0).alias("first"), (F.col("size") - LENGTH).alias("last")), "copies")
+
+    head = shared.select("range", F.lit(0).alias("kind"), "part", F.lit(parts).cast("long").alias("doc"),
+                         F.lit(0).alias("mark"), F.col("hashes").alias("body"))
+    both = rows.withColumn("kind", F.lit(1)).unionByName(
+        copies.select("range", "doc", "mark").withColumn("kind", F.lit(0)), allowMissingColumns=True).unionByName(
+        head, allowMissingColumns=True).select("range", "kind", "part", "doc", "mark", "body")
     stretches = (both.repartitionById(ranges.count, "range").sortWithinPartitions("range", "kind", "doc")
                  .mapInArrow(_stretches, STRETCH))
     covered = stored(stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_settle, COVER),
-                     "covered")
-    starts = covered.select(ranges.number(F.col("doc")).alias("range"), "doc", "mark", "first", "last",
-                            F.lit(None).cast("binary").alias("body"))
+                     "covered", release=True)
+    starts = covered.withColumn("range", ranges.number(F.col("doc"))).unionByName(copies)
     everything = starts.unionByName(rows, allowMissingColumns=True).repartitionById(ranges.count, "range")
     cut = everything.sortWithinPartitions("range", "doc", "mark", F.col("body").isNotNull()).select(
         "doc", "mark", "first", "last", "body").mapInArrow(_remove, KEPT)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -10,16 +12,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from viewlytics.session import new_work_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, release: bool = False) -> DataFrame:
     """Write ``df`` to a fresh folder below the shared one and read it back.
 
     This cuts the lineage: a lost executor costs the tasks it ran, not the
-    steps before them. Spark deletes the shuffle files of those steps once the
-    driver's JVM has collected its garbage, so that is asked for here.
+    steps before them. With ``release``, the shuffle files of those steps go at
+    once, not when the driver's JVM happens to collect its garbage.
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
+    if release:
+        # The first collection runs the finalizers that still hold the steps, the second frees them.
+        collect = df.sparkSession.sparkContext._jvm.System.gc
+        collect()
+        time.sleep(0.3)
+        collect()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
