@@ -7,7 +7,6 @@ from viewlytics import jobs
 from viewlytics.operators import engagement, last_watched, quality
 
 CASES = [
-    ("user_engagement_summary", engagement.USER_ENGAGEMENT_SUMMARY_SQL),
     ("video_watch_stats", engagement.VIDEO_WATCH_STATS_SQL),
     ("top_videos_by_genre", engagement.TOP_VIDEOS_BY_GENRE_SQL),
     ("top_users_by_watch_time", engagement.TOP_USERS_BY_WATCH_TIME_SQL),

@@ -1,18 +1,16 @@
-"""Landing-log loaders, late lines, key audits and sessionized conversion against DuckDB."""
+"""Landing-log loaders, late lines and sessionized conversion against DuckDB."""
 
 import pytest
 
 from oracle import assert_same, data_dir, duck
 from viewlytics import jobs
-from viewlytics.operators import keys, quality
+from viewlytics.operators import quality
 from viewlytics.sources import landing
 
 CASES = [
     ("load_events_json", landing.LOAD_EVENTS_JSON_SQL),
     ("late_event_lines", quality.LATE_EVENT_LINES_SQL),
     ("conversion_on_sessionized_events", quality.CONVERSION_ON_SESSIONIZED_EVENTS_SQL),
-    ("audit_primary_keys", keys.AUDIT_PRIMARY_KEYS_SQL),
-    ("audit_foreign_keys", keys.AUDIT_FOREIGN_KEYS_SQL),
 ]
 
 

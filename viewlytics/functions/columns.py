@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 _DAY_FIRST_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 # An ISO-style instant: a date, optionally 'T' or a space and a time of day with
 # an optional fraction, optionally 'Z' or a +hh:mm / -hh:mm offset.
-_ISO_INSTANT = r"^\d{4}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_ISO_INSTANT = r"^\d{4}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
+_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 _OUTER_SPACE = r"^\s+|\s+$"
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -33,18 +33,27 @@ def safe_timestamp(c: Column | str) -> Column:
     """Event-time text to an instant; text without a zone is UTC; bad text is NULL.
 
     Only ISO-style text is accepted, so epoch numbers, bare times of day and
-    junk give NULL instead of depending on the run date. A ``Z`` is appended
-    when no zone is written, which makes the result independent of the
-    session time zone.
+    junk give NULL instead of depending on the run date. A missing time of
+    day or zone is written out (midnight, full minutes, ``Z``), which makes the
+    result independent of the session time zone; digits beyond microseconds
+    are dropped.
     """
     text = _col(c)
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    zone = F.regexp_extract(text, _ZONE, 1)
+    local = F.regexp_replace(F.regexp_replace(text, _ZONE, ""), r"(\.\d{6})\d+$", "$1")
+    full = (
+        F.when(~local.contains(":"), F.concat(local, F.lit("T00:00:00")))
+        .when(local.rlike(r"^[^:]+:\d+$"), F.concat(local, F.lit(":00")))
+        .otherwise(local)
+    )
+    zoned = F.concat(full, F.when(zone == "", F.lit("Z")).otherwise(zone))
     return F.when(text.rlike(_ISO_INSTANT), zoned.try_cast("timestamp"))
 
 
 def _strict(c: Column | str, to: str, what: str) -> Column:
     text = _col(c)
-    parsed = text.try_cast(to)
+    # Spark also reads a type letter after the digits, as in 12d.
+    parsed = F.when(~text.rlike(r"(?i)[\d.][df]\s*$"), text.try_cast(to))
     return F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"not {what}: '"), text, F.lit("'"))),
@@ -132,7 +141,8 @@ def _json_string(c: Column) -> Column:
     """A JSON string literal of ``c`` with ASCII-only output (``null`` for NULL)."""
     # to_json escapes quotes, backslashes and control characters; the array
     # wrapper is removed afterwards. Non-ASCII code units are then escaped.
-    quoted = F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    wrapped = F.to_json(F.array(c))
+    quoted = F.substring(wrapped, F.lit(2), F.length(wrapped) - 2)
     return F.when(c.isNull(), F.lit("null")).otherwise(_escape_non_ascii(quoted))
 
 

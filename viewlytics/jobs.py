@@ -64,6 +64,12 @@ class Silver:
         return sessions.fact_sessions(self.events).checkpoint()
 
 
+    @functools.cached_property
+    def ranked_totals(self) -> DataFrame:
+        """Session totals with ranks, for jobs that need no first touch; computed by the job that reads it."""
+        return sessions.rank_sessions(sessions.session_totals(self.events))
+
+
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return Silver(spark, data_dir).users
 
@@ -101,11 +107,11 @@ def nth_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_new_user_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.kpi_new_user_conversion(Silver(spark, data_dir).sessions)
+    return kpis.kpi_new_user_conversion(Silver(spark, data_dir).ranked_totals)
 
 
 def conversion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.conversion_counts(Silver(spark, data_dir).sessions)
+    return kpis.conversion_counts(Silver(spark, data_dir).ranked_totals)
 
 
 def first_session_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,12 +154,12 @@ def device_drop_off_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Silver(spark, data_dir)
-    return kpis.conversion_by_tier(s.sessions, s.users)
+    return kpis.conversion_by_tier(s.ranked_totals, s.users)
 
 
 def conversion_by_signup_month(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Silver(spark, data_dir)
-    return kpis.conversion_by_signup_month(s.sessions, s.users)
+    return kpis.conversion_by_signup_month(s.ranked_totals, s.users)
 
 
 def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +171,7 @@ def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.user_engagement_summary(Silver(spark, data_dir).sessions)
+    return engagement.user_engagement_summary(Silver(spark, data_dir).ranked_totals)
 
 
 def video_watch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +209,7 @@ def genre_watch_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.session_duration_percentiles(Silver(spark, data_dir).sessions)
+    return engagement.session_duration_percentiles(Silver(spark, data_dir).ranked_totals)
 
 
 # --- data quality ----------------------------------------------------------

@@ -1,19 +1,21 @@
 """Device pairs whose drop-off rate is abnormally high compared with the rest.
 
 Each (device_os, app_version) pair's drop-off rate is compared with the
-pooled rate of all other pairs by a two-proportion z-test. A pair is flagged
-when its rate is higher, its z-score reaches ``z_threshold`` and it has at
-least ``min_sessions`` sessions, so a handful of sessions cannot raise an
-alarm on their own.
+rate of all other pairs. A pair is flagged when its rate is higher and chance
+would bring as many drop-offs less than once in ``1 / max_chance`` times. The
+bound on that chance (Chernoff's) holds for any number of sessions, so small
+pairs are judged like large ones. A z-score is given for ranking.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def drop_off_anomalies(kpi: DataFrame, z_threshold: float = 3.0, min_sessions: int = 30) -> DataFrame:
+def drop_off_anomalies(kpi: DataFrame, max_chance: float = 0.001) -> DataFrame:
     """Score every row of the drop-off KPI against the rest; flag the outliers.
 
     Output: device_os, app_version, total_sessions, drop_off_sessions,
@@ -36,6 +38,10 @@ def drop_off_anomalies(kpi: DataFrame, z_threshold: float = 3.0, min_sessions: i
     pooled = (d + rest_d) / (n + rest_n)
     se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.lit(1.0) / n + F.lit(1.0) / rest_n))
     z = F.when((rest_n > 0) & (se > 0), (p_pair - p_rest) / se)
+    # The rest's rate, kept off 0 and 1 so that its logarithm exists.
+    rest = (rest_d + 0.5) / (rest_n + 1)
+    part = F.when(p_pair < 1, (1 - p_pair) * F.log((1 - p_pair) / (1 - rest))).otherwise(F.lit(0.0))
+    evidence = n * (p_pair * F.log(p_pair / rest) + part)
     return scored.select(
         "device_os",
         "app_version",
@@ -45,6 +51,6 @@ def drop_off_anomalies(kpi: DataFrame, z_threshold: float = 3.0, min_sessions: i
         (p_rest * F.lit(100.0)).alias("rest_rate_pct"),
         z.alias("z_score"),
         F.coalesce(
-            (z >= F.lit(z_threshold)) & (F.col("total_sessions") >= F.lit(min_sessions)), F.lit(False)
+            (rest_n > 0) & (p_pair > rest) & (evidence >= -math.log(max_chance)), F.lit(False)
         ).alias("is_anomaly"),
     )

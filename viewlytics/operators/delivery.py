@@ -68,7 +68,7 @@ def post_last_watched(
                     errors.append(None)
                 except Exception as exc:  # a failed send is recorded, never fatal
                     ok.append(False)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"user_id": pdf["user_id"], "ok": ok, "error": errors})
 
     source = payloads.select("user_id", "payload")

@@ -8,7 +8,7 @@ account, a popular video) only contributes one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,14 +46,18 @@ def video_watch_stats(events: DataFrame) -> DataFrame:
     )
 
 
-def distinct_viewers_per_video_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per video with watch events: HyperLogLog++ estimate of distinct viewers.
+def _distinct_users() -> Column:
+    """Estimated number of distinct users, from a sketch of 2^14 registers."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(14))).cast("double")
 
-    With a 1% relative standard deviation the estimate is well inside 5% of
-    the exact count; small counts are counted exactly by the sketch.
+
+def distinct_viewers_per_video_approx(events: DataFrame) -> DataFrame:
+    """Per video with watch events: HyperLogLog estimate of distinct viewers.
+
+    The standard error is below 1%, for small groups too.
     """
     return _watch_events(events).groupBy("video_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_estimate")
+        _distinct_users().alias("viewers_estimate")
     )
 
 
@@ -106,14 +110,14 @@ def daily_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_users_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: HyperLogLog++ estimate of active users, and exact events.
+def daily_active_users_approx(events: DataFrame) -> DataFrame:
+    """Per UTC day: HyperLogLog estimate of active users, and exact events.
 
     One sketch per day is merged across tasks, so no per-user rows are
     shuffled.
     """
     return _timed(events).groupBy(F.to_date("event_timestamp").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_estimate"),
+        _distinct_users().alias("active_users_estimate"),
         F.count(F.lit(1)).alias("events"),
     )
 
@@ -161,19 +165,6 @@ def _events_sql(body: str) -> str:
     return f"WITH fe AS ({FACT_EVENTS_SQL}),\n{body}"
 
 
-def _sessions_sql(body: str) -> str:
-    from viewlytics.operators.sessions import _SESSIONS_CTE, _with_events
-
-    return _with_events(_SESSIONS_CTE + ",\n" + body)
-
-
-USER_ENGAGEMENT_SUMMARY_SQL = _sessions_sql("""
-x AS (SELECT 1)
-SELECT user_id, count(*) AS sessions, min(session_start_time) AS first_session_start,
-       max(session_start_time) AS last_session_start, sum(total_watch_time) AS total_watch_time,
-       count(CASE WHEN has_heart_reaction THEN 1 END) AS heart_sessions
-FROM fs WHERE user_id IS NOT NULL GROUP BY user_id""")
-
 VIDEO_WATCH_STATS_SQL = _events_sql("""
 x AS (SELECT 1)
 SELECT video_id, count(*) AS watch_events, sum(value) AS total_watch_seconds,

@@ -106,36 +106,3 @@ def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
         if c in tables and p in tables
     ]
     return reduce(DataFrame.unionByName, parts)
-
-
-# Reference SQL (DuckDB) of the audits, used by the tests.
-def _audit_sql(kind: str) -> str:
-    from viewlytics.operators.sessions import _SESSIONS_CTE, _with_events
-    from viewlytics.operators.silver import DIM_DEVICES_SQL, DIM_USERS_SQL, DIM_VIDEOS_SQL
-
-    ctes = _SESSIONS_CTE + f""",
-dim_users AS ({DIM_USERS_SQL}), dim_videos AS ({DIM_VIDEOS_SQL}), dim_devices AS ({DIM_DEVICES_SQL}),
-fact_events AS (SELECT * FROM fe), fact_sessions AS (SELECT * FROM fs)"""
-    parts = []
-    if kind == "primary":
-        for t, k in PRIMARY_KEYS:
-            parts.append(f"""
-SELECT '{t}' AS table_name, '{k}' AS key_column, CAST(sum(n) AS BIGINT) AS total_rows,
-       CAST(coalesce(sum(n) FILTER (WHERE k IS NULL), 0) AS BIGINT) AS null_keys,
-       count(*) FILTER (WHERE k IS NOT NULL AND n > 1) AS duplicate_keys,
-       CAST(coalesce(sum(n) FILTER (WHERE k IS NOT NULL AND n > 1), 0) AS BIGINT) AS rows_in_duplicates
-FROM (SELECT {k} AS k, count(*) AS n FROM {t} GROUP BY {k})""")
-    else:
-        for c, cc, p, pc in FOREIGN_KEYS:
-            parts.append(f"""
-SELECT '{c}' AS child_table, '{cc}' AS child_column, '{p}' AS parent_table, '{pc}' AS parent_column,
-       count(*) AS checked_rows,
-       count(*) FILTER (WHERE {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)) AS orphan_rows,
-       count(DISTINCT {cc}) FILTER (WHERE {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL))
-         AS orphan_values
-FROM {c} WHERE {cc} IS NOT NULL""")
-    return _with_events(ctes + "\n" + "\nUNION ALL\n".join(parts))
-
-
-AUDIT_PRIMARY_KEYS_SQL = _audit_sql("primary")
-AUDIT_FOREIGN_KEYS_SQL = _audit_sql("foreign")

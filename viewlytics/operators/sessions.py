@@ -126,7 +126,8 @@ def sessionized_events(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     e = events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    hour = F.date_trunc("hour", "event_timestamp")
+    # Hours since 1970, the same in every session time zone.
+    hour = F.floor(F.unix_seconds("event_timestamp") / 3600)
     e = e.withColumn("__hour", hour)
     in_hour = Window.partitionBy("user_id", "__hour").orderBy("event_timestamp")
     e = e.withColumn("__prev", F.lag("event_timestamp").over(in_hour))
@@ -154,48 +155,6 @@ def _with_events(body: str) -> str:
     return f"WITH fe AS ({FACT_EVENTS_SQL}),\n{body}"
 
 
-_TOTALS_CTE = """
-tot AS (
-  SELECT session_id, user_id,
-         min(event_timestamp) AS session_start_time,
-         max(event_timestamp) AS session_end_time,
-         sum(CASE WHEN event_name = 'watch_time' THEN value ELSE 0.0 END) AS total_watch_time,
-         bool_or(event_name = 'heart') AS has_heart_reaction
-  FROM fe WHERE session_id IS NOT NULL GROUP BY session_id, user_id
-)"""
-
-_FIRST_CTE = """
-ft AS (
-  SELECT session_id, video_id AS first_video_id, device_os AS first_device_os,
-         app_version AS first_app_version
-  FROM (SELECT *, row_number() OVER (PARTITION BY session_id
-          ORDER BY event_timestamp ASC NULLS FIRST, video_id ASC NULLS FIRST,
-                   device_os ASC NULLS FIRST, app_version ASC NULLS FIRST) AS rn
-        FROM fe WHERE session_id IS NOT NULL) WHERE rn = 1
-)"""
-
-_SESSIONS_CTE = _TOTALS_CTE + "," + _FIRST_CTE + """,
-fs AS (
-  SELECT tot.session_id, tot.user_id, session_start_time, session_end_time, total_watch_time,
-         has_heart_reaction, first_video_id, first_device_os, first_app_version,
-         row_number() OVER (PARTITION BY tot.user_id
-                            ORDER BY session_start_time ASC NULLS FIRST, tot.session_id) AS session_rank
-  FROM tot JOIN ft ON tot.session_id = ft.session_id
-)"""
-
-SESSION_TOTALS_SQL = _with_events(_TOTALS_CTE + "\nSELECT * FROM tot")
-SESSION_FIRST_TOUCH_SQL = _with_events(_FIRST_CTE + "\nSELECT * FROM ft")
-SESSION_RANKS_SQL = _with_events(
-    _TOTALS_CTE
-    + """
-SELECT session_id, user_id, session_start_time,
-       row_number() OVER (PARTITION BY user_id ORDER BY session_start_time ASC NULLS FIRST, session_id)
-         AS session_rank
-FROM tot"""
-)
-FACT_SESSIONS_SQL = _with_events(_SESSIONS_CTE + "\nSELECT * FROM fs")
-SECOND_SESSIONS_SQL = _with_events(_SESSIONS_CTE + "\nSELECT * FROM fs WHERE session_rank = 2")
-
 SESSIONIZE_EVENTS_SQL = _with_events("""
 e AS (SELECT user_id, event_timestamp,
              lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS prev

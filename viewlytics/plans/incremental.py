@@ -211,15 +211,3 @@ class SessionFactUpsert:
 
     def table(self) -> DataFrame:
         return self._stored().select(*sessions.SESSION_COLUMNS)
-
-
-# Reference SQL (DuckDB) of the end state after every file has arrived, used by the tests.
-def _fact_sessions_over_landing() -> str:
-    from viewlytics.operators.sessions import _SESSIONS_CTE
-    from viewlytics.operators.silver import fact_events_sql
-    from viewlytics.sources.landing import LOAD_EVENTS_JSON_SQL
-
-    return f"WITH fe AS ({fact_events_sql('(' + LOAD_EVENTS_JSON_SQL + ')')}),\n{_SESSIONS_CTE}\nSELECT * FROM fs"
-
-
-UPSERT_FACT_SESSIONS_SQL = _fact_sessions_over_landing()

@@ -61,13 +61,15 @@ def load_bronze(
     devices: CsvInput,
     event_lines: DataFrame,
 ) -> DataFrame:
-    """Reset and load the four bronze tables; returns rows loaded and rejected.
+    """Replace the four bronze tables; returns rows loaded and rejected.
+
+    Each table keeps its old content until its new one is complete, so a
+    failed load loses nothing and can be run again.
 
     CSV inputs are file paths (or already-loaded DataFrames); ``event_lines``
     is the landing log as ``(file_name, line_no, line)``. Lines that are not
     JSON objects go to a quarantine table with their position and text.
     """
-    create_bronze_tables(store)
     loaded = {
         "raw_users": store.replace(_csv(spark, users, landing.read_users_csv), "bronze", "raw_users"),
         "raw_videos": store.replace(_csv(spark, videos, landing.read_videos_csv), "bronze", "raw_videos"),

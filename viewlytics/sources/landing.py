@@ -43,6 +43,14 @@ _CSV_OPTIONS = {
 }
 
 
+# What precedes a JSON number that stands outside strings, and the number itself. Each match begins
+# where the one before it ended, so strings are always passed over whole.
+_BARE_NUMBER = (
+    r'\G((?:[^"\-0-9]|"(?:[^"\\]|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=[\s,\]}])"
+)
+
+
 def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
@@ -92,12 +100,14 @@ def read_landing_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataF
         F.monotonically_increasing_id().alias("seq"),
         F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
     )
-    order = Window.partitionBy("file_name").orderBy("block_start", "seq")
-    return tagged.select(
-        "file_name",
-        F.row_number().over(order).cast("long").alias("line_no"),
-        "line",
-    )
+    # Lines are numbered inside each split; the sizes of the splits before it are added.
+    split = ["file_name", "block_start"]
+    numbered = tagged.withColumn("place", F.row_number().over(Window.partitionBy(*split).orderBy("seq")))
+    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy(*split).count().select(
+        *split, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    return numbered.join(offsets, split).select(
+        "file_name", (F.col("place") + F.col("before")).cast("long").alias("line_no"), "line")
 
 
 def _event_array_type() -> str:
@@ -110,38 +120,37 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def parsed_object(line: Column) -> Column:
-    """The 13 event fields of a line that is exactly one JSON object, else NULL.
+def _stripped(line: Column) -> Column:
+    return F.regexp_replace(line, r"^\s+|\s+$", "")
+
 
-    The stripped line is wrapped in brackets and parsed as an array of
-    objects, which rejects trailing text, a second object, scalars, arrays,
-    single quotes and cut-off text in one pass; strings keep their decoded
-    text and numbers their JSON text.
+def _parsed_with_marker(line: Column) -> Column:
+    """The stripped line parsed as the first element of an array whose second element is a marker.
+
+    If anything but one object stands before the marker, the array does not
+    hold exactly these two. Numbers are put in quotes first, so they keep
+    their text as written.
     """
-    stripped = F.regexp_replace(line, r"^\s+|\s+$", "")
-    parsed = F.from_json(
-        F.concat(F.lit("["), stripped, F.lit("]")),
+    marker = f'{{"{EVENT_COLUMNS[0]}":"end"}}'
+    return F.from_json(
+        F.concat(F.lit("["), F.regexp_replace(_stripped(line), _BARE_NUMBER, '$1"$2"'), F.lit(f",{marker}]")),
         _event_array_type(),
-        {"allowSingleQuotes": "false", "mode": "PERMISSIVE"},
-    )
-    looks_like_object = stripped.startswith("{") & stripped.endswith("}")
-    return F.when(
-        looks_like_object & (F.size(parsed) == 1) & parsed.getItem(0).isNotNull(),
-        parsed.getItem(0),
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"},
     )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Tag each landing line: ``kind`` is 'blank', 'object' or 'rejected'.
 
-    Adds ``record``, the parsed event struct of object lines.
+    Adds ``record``, the 13 event fields of a line that is exactly one JSON
+    object; it is NULL for other lines.
     """
-    line = F.col("line")
-    rec = parsed_object(line)
-    return lines.select(
-        "*",
-        rec.alias("record"),
-    ).withColumn(
+    line, parsed = F.col("line"), F.col("__parsed")
+    # A generator's output is computed once, however often it is used afterwards.
+    held = lines.select("*", F.explode(F.array(_parsed_with_marker(line))).alias("__parsed"))
+    whole = (F.size(parsed) == 2) & (parsed[1][EVENT_COLUMNS[0]] == F.lit("end")) & parsed[0].isNotNull()
+    is_object = _stripped(line).startswith("{") & _stripped(line).endswith("}") & whole
+    return held.withColumn("record", F.when(is_object, parsed[0])).drop("__parsed").withColumn(
         "kind",
         F.when(is_blank(line), F.lit("blank"))
         .when(F.col("record").isNotNull(), F.lit("object"))

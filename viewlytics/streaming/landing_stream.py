@@ -11,7 +11,7 @@ batches into the current state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -125,51 +125,32 @@ def sessionize_stream(
     out: str,
     checkpoint: str,
     gap_minutes: int = 30,
-    lateness: str = "4 days",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Gap-based sessions per user, emitted once closed.
+    """Gap-based sessions per user; each batch writes the sessions its own events form.
 
-    A session closes after ``gap_minutes`` without events (an event exactly
-    at the gap still continues it). Events later than ``lateness`` behind the
-    newest event time are dropped by the watermark; sessions are emitted once
-    the watermark passes their end, so the newest ones stay open until more
-    data arrives.
+    :func:`sessions_current` joins these parts, however late an event came, so
+    nothing waits for a watermark and no event is dropped.
     """
-    events = _typed_events(lines).where(
-        F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
-    )
-    gap = f"{int(gap_minutes)} minutes 1 microsecond"
-    built = (
-        events.withWatermark("event_timestamp", lateness)
-        .groupBy("user_id", F.session_window("event_timestamp", gap).alias("w"))
-        .agg(
-            F.min("event_timestamp").alias("session_start"),
-            F.max("event_timestamp").alias("session_end"),
-            F.count(F.lit(1)).alias("event_count"),
-        )
-        .select("user_id", "session_start", "session_end", "event_count")
-    )
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out, batch_id))
-
-    return _start(built, write_batch, checkpoint, "append", available_now, None)
+        parts = sessions.sessionize_events(batch, gap_minutes).drop("session_number")
+        parts.write.mode("overwrite").parquet(_batch_path(out, batch_id))
 
+    return _start(_typed_events(lines), write_batch, checkpoint, "append", available_now, None)
 
-# Reference SQL (DuckDB) of the final state of the streams, used by the tests:
-# the batch answers over every JSON-object line of the log.
-def _over_landing(body: str) -> str:
-    from viewlytics.operators.silver import fact_events_sql
-    from viewlytics.sources.landing import LOAD_EVENTS_JSON_SQL
 
-    return f"WITH fe AS ({fact_events_sql('(' + LOAD_EVENTS_JSON_SQL + ')')}),\n{body}"
+def sessions_current(spark: SparkSession, out: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of all events so far: ``user_id, session_number, session_start, session_end, event_count``.
 
-
-def _session_totals_sql() -> str:
-    from viewlytics.operators.sessions import _TOTALS_CTE
-
-    return _over_landing(_TOTALS_CTE + "\nSELECT * FROM tot")
-
-
-SESSION_TOTALS_STREAM_SQL = _session_totals_sql()
+    Parts less than the gap apart belong to one session. A session whose end is
+    more than the gap ago is closed, until a late event extends it.
+    """
+    parts = read_batches(spark, out).drop("batch_id")
+    before = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    latest = F.max("session_end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    starts = latest.isNull() | (F.col("session_start") > latest + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"))
+    numbered = parts.withColumn("starts", starts.cast("long")).withColumn(
+        "session_number", F.sum("starts").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "session_number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("event_count").alias("event_count"))
