@@ -13,7 +13,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlytics.operators import delivery as _delivery
-from viewlytics.operators import anomalies, engagement, keys, kpis, propensity, quality, sessions, silver
+from viewlytics.operators import anomalies, engagement, keys, kpis, patterns, propensity, quality, sessions, silver
 from viewlytics.operators import last_watched as _lw
 from viewlytics.plans import warehouse
 from viewlytics.session import ensure_utc, new_work_dir, shared_root
@@ -353,3 +353,15 @@ def retention_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Silver(spark, data_dir)
     feats = propensity.first_session_features(s.sessions, s.events, s.videos, s.users)
     return propensity.retention_propensity_model(feats)
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.retention_cohorts(Silver(spark, data_dir).events)
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.peak_concurrent_sessions(Silver(spark, data_dir).events)
+
+
+def videos_watched_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.videos_watched_together(Silver(spark, data_dir).events)

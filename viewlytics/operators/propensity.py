@@ -35,7 +35,12 @@ def _count(name: str):
 def first_session_features(
     sessions: DataFrame, events: DataFrame, videos: DataFrame, users: DataFrame, hours: int = 72
 ) -> DataFrame:
-    """One row per user with a first session: features and the ``returned`` label."""
+    """One row per user with a first session: features and the ``returned`` label.
+
+    The label is NULL while nobody can know it: no second session yet, and the
+    time to return runs beyond the last event.
+    """
+    latest = sessions.agg(F.max("session_end_time")).first()[0]
     first = nth_sessions(sessions, 1).where(F.col("user_id").isNotNull())
     second = nth_sessions(sessions, 2).where(F.col("user_id").isNotNull()).select(
         "user_id", F.col("session_start_time").alias("second_start")
@@ -79,7 +84,9 @@ def first_session_features(
             F.coalesce(F.col("first_device_os"), F.lit("unknown")).alias("device_os"),
             F.coalesce(F.col("subscription_tier"), F.lit("unknown")).alias("subscription_tier"),
             F.coalesce(F.col("age_group"), F.lit("unknown")).alias("age_group"),
-            F.coalesce(elapsed_hours(start, F.col("second_start")) <= F.lit(hours), F.lit(False))
+            F.when(elapsed_hours(start, F.col("second_start")).isNotNull(),
+                   elapsed_hours(start, F.col("second_start")) <= F.lit(hours))
+            .when(elapsed_hours(start, F.lit(latest).cast("timestamp")) > F.lit(hours), F.lit(False))
             .cast("double").alias("returned"),
         )
     )
@@ -94,7 +101,7 @@ def hash_split(user: str = "user_id", holdout_pct: int = 20):
 
 
 def retention_propensity_model(features: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> DataFrame:
-    """Train on the ``train`` users and score everyone.
+    """Train on the ``train`` users whose label is known and score everyone.
 
     Output: user_id, split, returned (the observed label) and
     propensity (predicted probability of returning in time).
@@ -116,7 +123,8 @@ def retention_propensity_model(features: DataFrame, reg_param: float = 0.01, max
     )
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
     lr = LogisticRegression(labelCol="returned", featuresCol="features", regParam=reg_param, maxIter=max_iter)
-    model = Pipeline(stages=[*indexers, encoder, assembler, scaler, lr]).fit(data.where(F.col("split") == "train"))
+    model = Pipeline(stages=[*indexers, encoder, assembler, scaler, lr]).fit(
+        data.where((F.col("split") == "train") & F.col("returned").isNotNull()))
     scored = model.transform(data)
     return scored.select(
         "user_id",

@@ -7,7 +7,7 @@ session id shared by two users yields two rows with one first touch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlytics.functions.columns import watch_seconds
@@ -32,12 +32,16 @@ def session_totals(events: DataFrame) -> DataFrame:
     a watch event with a NULL value. The heart flag is NULL only when every
     event name is NULL. Aggregated map-side before the shuffle.
     """
-    return _with_session(events).groupBy("session_id", "user_id").agg(
+    return _with_session(events).groupBy("session_id", "user_id").agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    return [
         F.min("event_timestamp").alias("session_start_time"),
         F.max("event_timestamp").alias("session_end_time"),
         F.sum(watch_seconds("event_name", "value")).alias("total_watch_time"),
         F.bool_or(F.col("event_name") == F.lit("heart")).alias("has_heart_reaction"),
-    )
+    ]
 
 
 def _nulls_first(c: str):
@@ -45,6 +49,16 @@ def _nulls_first(c: str):
     return [F.col(c).isNotNull(), F.col(c)]
 
 
+def _touch() -> Column:
+    """What orders a session's events for the first touch, and what the first touch holds."""
+    return F.struct(
+        *_nulls_first("event_timestamp"),
+        *_nulls_first("video_id"),
+        *_nulls_first("device_os"),
+        *_nulls_first("app_version"),
+    )
+
+
 def session_first_touch(events: DataFrame) -> DataFrame:
     """Video, OS and app version of each session's earliest event.
 
@@ -53,13 +67,7 @@ def session_first_touch(events: DataFrame) -> DataFrame:
     ``min`` over a struct per session, which combines before the shuffle
     instead of sorting every event in a window.
     """
-    key = F.struct(
-        *_nulls_first("event_timestamp"),
-        *_nulls_first("video_id"),
-        *_nulls_first("device_os"),
-        *_nulls_first("app_version"),
-    )
-    first = _with_session(events).groupBy("session_id").agg(F.min(key).alias("first"))
+    first = _with_session(events).groupBy("session_id").agg(F.min(_touch()).alias("first"))
     return first.select(
         "session_id",
         F.col("first.video_id").alias("first_video_id"),
@@ -89,12 +97,18 @@ def session_ranks(events: DataFrame) -> DataFrame:
 def fact_sessions(events: DataFrame) -> DataFrame:
     """One row per ``(session_id, user_id)``: totals, first touch and rank.
 
-    Every session of the totals has a first touch (both come from the same
-    events), so sessions are ranked before the first touch is joined; the
-    ranking's offset table then only needs the totals.
+    Totals and the earliest event come from one aggregation; the earliest event
+    of a session that several users share is then the earliest of theirs.
     """
-    ranked = rank_sessions(session_totals(events))
-    return ranked.join(session_first_touch(events), "session_id").select(*SESSION_COLUMNS)
+    parts = _with_session(events).groupBy("session_id", "user_id").agg(*_totals(), F.min(_touch()).alias("first"))
+    parts = parts.withColumn("first", F.min("first").over(Window.partitionBy("session_id")))
+    touched = parts.select(
+        "*",
+        F.col("first.video_id").alias("first_video_id"),
+        F.col("first.device_os").alias("first_device_os"),
+        F.col("first.app_version").alias("first_app_version"),
+    ).drop("first")
+    return rank_sessions(touched).select(*SESSION_COLUMNS)
 
 
 def nth_sessions(sessions: DataFrame, n: int = 2) -> DataFrame:
