@@ -5,6 +5,13 @@ first. The rest meet where one of 16 bands of 4 MinHash values agrees, which
 two paragraphs alike by 0.8 miss about twice in 10,000 times; likeness is then
 checked on their whole sets of five-word shingles. Of each group that spans
 several documents the first paragraph stays and the others may be removed.
+
+A passage may also be copied into the middle of another text, where no line
+break marks it. So 20 words are also read as a paragraph of their own from
+each place where the text itself suggests a cut: where a word pair's hash is
+the smallest among its neighbours. Copies are cut alike wherever they stand,
+and of 50 copied words all but one in 1,000 hold such a paragraph whole. These
+have to be equal.
 """
 
 from __future__ import annotations
@@ -12,20 +19,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlytics.llm.links import similar_groups
 from viewlytics.llm.near_duplicates import band_keys
 from viewlytics.llm.tables import batch_of, columns, free_name, stored
-from viewlytics.llm.words import MULTIPLIER, encode, mix, shingle_sets
+from viewlytics.llm.words import MULTIPLIER, encode, mix, power_tables, shingle_sets, slices, split_words
 
 MIN_WORDS = 40
 BANDS, ROWS = 16, 4
 PERCENT = 80
 PARAGRAPH = columns("doc_id long, paragraph int, start int, end int, words int, items long, sum long, mixed long, keys longs")
 
+#: Words of a passage inside a line, and neighbours on either side that a cut is compared with.
+PASSAGE_WORDS, REACH = 20, 6
+PASSAGE = columns("doc_id long, paragraph int, start int, end int, digest long, check long")
+
 
 def minhash(sets: list[np.ndarray], size: int = BANDS * ROWS) -> np.ndarray:
     """Smallest value of ``size`` hash functions over each set; no set may be empty."""
@@ -60,15 +72,76 @@ def _paragraphs(documents: DataFrame, min_words: int) -> DataFrame:
     return documents.mapInArrow(read, PARAGRAPH)
 
 
+def cuts(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Places whose value is the smallest within reach; of equal ones the first. Texts do not see each other."""
+    place = np.arange(len(values)) + (text + 1) * REACH
+    line = np.full(place[-1] + REACH + 1, np.iinfo(np.uint64).max, dtype=np.uint64)
+    line[place] = values
+    lowest = np.ones(len(values), dtype=bool)
+    for away in range(1, REACH + 1):
+        lowest &= (values < line[place - away]) & (values <= line[place + away])
+    return np.flatnonzero(lowest)
+
+
+def _passages(documents: DataFrame) -> DataFrame:
+    """Place and digests of the words after every cut. One word or a few over and over are no passage."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, every = batch.column("id").to_numpy(), encode(batch.column("text").to_pylist())
+            for begin, stop in slices(every):
+                words = split_words(every[begin:stop])
+                if (n := len(words.hashes)) < PASSAGE_WORDS:
+                    continue
+                at = cuts(mix(words.hashes + np.roll(words.hashes, -1) * np.uint64(MULTIPLIER)), words.text)
+                at = at[at + PASSAGE_WORDS <= n]
+                last = at + PASSAGE_WORDS - 1
+                inside = words.text[at] == words.text[last]
+                at, last = at[inside], last[inside]
+                held = np.sort(words.hashes[at[:, None] + np.arange(PASSAGE_WORDS)], axis=1)
+                varied = 2 * (1 + np.count_nonzero(np.diff(held, axis=1), axis=1)) >= PASSAGE_WORDS
+                at, last = at[varied], last[varied]
+                up, down = power_tables(n + 1)
+                digests = []
+                for values in (words.hashes, mix(words.hashes)):
+                    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[:n])])
+                    digests.append(mix((total[last + 1] - total[at]) * down[at]).view(np.int64))
+                raw = np.frombuffer(b"\n".join(every[begin:stop]) + b"\n", dtype=np.uint8)
+                text = words.text[at]
+                base = np.cumsum([0, *(len(t) + 1 for t in every[begin:stop])])[text]
+                letters = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
+                breaks = np.concatenate([[0], np.cumsum(raw == 10)])
+                first, end = words.start[at], words.end[last]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[begin:stop][text]), *(
+                    pa.array(c.astype(np.int32)) for c in (breaks[first] - breaks[base], letters[first] - letters[base],
+                                                           letters[end] - letters[base])),
+                    *map(pa.array, digests)], PASSAGE.names)
+
+    return documents.mapInArrow(read, PASSAGE)
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Passages of ``documents`` (``id``, ``text``) that stand in several of them, wherever in a line."""
+    same = ["digest", "check"]
+    found = stored(_passages(documents), "passages", release=True)
+    shared = stored(found.groupBy(*same).agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("high")).where(
+        "first.doc_id < high").select(*same, "first"), "shared-passages", release=True)
+    return found.join(shared, same).select(
+        "doc_id", "paragraph", "start", "end", F.lit(PASSAGE_WORDS).alias("words"), F.col("digest").alias("component_id"),
+        (F.struct("doc_id", "start") != F.col("first")).alias("removed"))
+
+
 def repeated_paragraphs(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
                         percent: int = PERCENT) -> DataFrame:
     """Every paragraph that another document repeats, or nearly so.
 
-    Columns: the key, ``paragraph`` (its line, from 0), ``start`` and ``end`` in
-    code points, ``words``, ``component_id`` (the same for all paragraphs of a
-    group) and ``removed`` (false for the group's first paragraph by key and
-    line). Null and empty texts have no paragraphs; rows without a key take no
-    part. Rows that share a key count as one document.
+    Columns: the key, ``paragraph`` (the line it begins in, from 0), ``start``
+    and ``end`` in code points, ``words``, ``component_id`` (the same for all
+    paragraphs of a group) and ``removed`` (false for the group's first
+    paragraph by key and place). Passages inside a line may overlap; those that
+    say no more than their whole line are left out. Null and empty texts have
+    no paragraphs; rows without a key take no part. Rows that share a key count
+    as one document.
     """
     documents = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     same = ["items", "sum", "mixed"]
@@ -85,15 +158,40 @@ def repeated_paragraphs(df: DataFrame, key: str = "doc_id", text: str = "text",
     spread = placed.groupBy("component_id").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
         F.min(F.struct("doc_id", "paragraph")).alias("first")).where("low < high")
-    return placed.join(spread, "component_id").select(
-        F.col("doc_id").alias(key), "paragraph", "start", "end", "words", "component_id",
-        (F.struct("doc_id", "paragraph") != F.col("first")).alias("removed"))
+    whole = placed.join(spread, "component_id").select(
+        "doc_id", "paragraph", "start", "end", "words", "component_id",
+        (F.struct("doc_id", "paragraph") != F.col("first")).alias("removed"), F.lit(True).alias("whole"))
+    line = F.max(F.when(F.col("whole"), F.struct("end", "removed"))).over(Window.partitionBy("doc_id", "paragraph"))
+    both = whole.unionByName(repeated_passages(documents).withColumn("whole", F.lit(False))).withColumn("line", line)
+    told = ~F.col("whole") & (F.col("end") <= F.col("line.end")) & (F.col("line.removed") | ~F.col("removed"))
+    return both.where(~F.coalesce(told, F.lit(False))).select(
+        F.col("doc_id").alias(key), "paragraph", "start", "end", "words", "component_id", "removed")
+
+
+def without(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without ``spans``, which may overlap. A line that goes whole takes its line break along."""
+    kept, at = [], 0
+    for start, end in sorted(spans):
+        if start == 0 or text[start - 1] == "\n":
+            if text[end:end + 1] == "\n":
+                end += 1
+            elif end == len(text):
+                start = max(start - 1, 0)
+        kept.append(text[at:max(start, at)])
+        at = max(at, end)
+    return "".join([*kept, text[at:]])
 
 
 def drop_repeated(df: DataFrame, repeated: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Take the removed paragraphs out of the texts; all rows and other columns stay."""
-    lines = free_name(df, "removed_lines")
-    gone = repeated.where("removed").groupBy(key).agg(F.collect_set("paragraph").alias(lines))
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(lines, i))
-    return df.join(gone, key, "left").withColumn(
-        text, F.when(F.col(lines).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))).select(*df.columns)
+    """Take the removed paragraphs out of the texts; all rows and other columns stay.
+
+    Keys must be unique among rows with paragraphs to remove.
+    """
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([t if s is None else without(t, [(x["start"], x["end"]) for x in s])
+                          for t, s in zip(texts, spans)], dtype=object)
+
+    spans = free_name(df, "removed_spans")
+    gone = repeated.where("removed").groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias(spans))
+    return df.join(gone, key, "left").withColumn(text, cut(text, spans)).select(*df.columns)

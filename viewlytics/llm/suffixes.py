@@ -108,7 +108,7 @@ def anchors(texts: list[bytes]) -> Runs:
     if n < 1:
         none = np.zeros(0, dtype=np.int64)
         return Runs(none, none, none, none.view(np.uint64), none, none)
-    up, down = words._power_tables(len(raw) + 1)
+    up, down = words.power_tables(len(raw) + 1)
     total = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum((raw + np.uint64(1)) * up[:len(raw)], out=total[1:])
     grams = words.mix((total[GRAM:] - total[:-GRAM]) * down[:len(total) - GRAM])

@@ -51,7 +51,8 @@ NON_WORD = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the multiplier and of its inverse, ``n`` or more of each."""
     size = 1 << max(16, (n - 1).bit_length())
     if size not in _powers:
         _powers.clear()
@@ -86,7 +87,7 @@ def split_words(texts: list[bytes], table: np.ndarray = WHITE_SPACE) -> Words:
     inside = letters != 0
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     start, end = edges[::2], edges[1::2]
-    up, down = _power_tables(len(raw) + 1)
+    up, down = power_tables(len(raw) + 1)
     total = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(letters * up[: len(raw)], out=total[1:])
     hashes = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
