@@ -170,16 +170,13 @@ def repeated_paragraphs(df: DataFrame, key: str = "doc_id", text: str = "text",
 
 def without(text: str, spans: list[tuple[int, int]]) -> str:
     """``text`` without ``spans``, which may overlap. A line that goes whole takes its line break along."""
-    kept, at = [], 0
+    kept, at, whole = [], 0, False
     for start, end in sorted(spans):
-        if start == 0 or text[start - 1] == "\n":
-            if text[end:end + 1] == "\n":
-                end += 1
-            elif end == len(text):
-                start = max(start - 1, 0)
+        whole = start == 0 or text[start - 1] == "\n"
         kept.append(text[at:max(start, at)])
-        at = max(at, end)
-    return "".join([*kept, text[at:]])
+        at = max(at, end + (whole and text[end:end + 1] == "\n"))
+    left = "".join([*kept, text[at:]])
+    return left.removesuffix("\n") if whole and at == len(text) else left
 
 
 def drop_repeated(df: DataFrame, repeated: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
