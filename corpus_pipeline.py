@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from viewlytics.llm import contamination, jobs, near_duplicates, packing, quality, secret_scan
 from viewlytics.llm.tables import free_name, stored
 
+#: Hundredths of their shingles that two documents share at least to count as copies of each other.
+COPY_PERCENT = 80
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
@@ -24,8 +27,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every near-duplicate group."""
-    copies = near_duplicates.near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = near_duplicates.near_duplicate_groups(docs, percent=COPY_PERCENT).where(~F.col("kept"))
+    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from viewlytics.llm.links import similar_groups
 from viewlytics.llm.tables import batch_of, columns, stored
 from viewlytics.llm.words import MULTIPLIER, encode, mix, shingle_sets
 
-#: 24 bands of 6 places: two texts alike by 0.85 share no band once in 80,000 times.
+#: 24 bands of 6 places: two texts alike by 0.85 share no band once in 80,000 times, by 0.8 seven times in 10,000.
 BANDS, ROWS = 24, 6
 PERCENT = 85
 #: Shingles whose permutations are held in memory at once.
