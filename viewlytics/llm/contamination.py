@@ -25,7 +25,7 @@ from viewlytics.llm import words
 MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 3, 4, 6, 8))
 #: Least words of an overlap; a shorter item has to be met whole.
 MIN_WORDS = 13
-#: What a differing word costs against an equal one: 4 lets one word in five differ.
+#: Equal words that make up for a differing one: 4 lets one word in five differ.
 MISMATCH = 4
 #: Bytes of benchmark text that go to the workers at once; a larger benchmark is handled in parts.
 PART_BYTES = 32_000_000
@@ -84,14 +84,25 @@ class SeedIndex(NamedTuple):
         return out
 
     def overlap(self, hashes: np.ndarray, item: int, shift: int) -> tuple[int, int, int] | None:
-        """Words from, to, and agreeing, of the best overlap at one alignment, if it is long enough."""
+        """Words from, to, and agreeing, of the longest overlap at one alignment, if it is long enough.
+
+        An overlap begins and ends with an agreeing word, unless it is the whole item.
+        """
         own = self.hashes[item]
         begin, end = max(0, shift), min(len(hashes), shift + len(own))
         equal = hashes[begin:end] == own[begin - shift:end - shift]
         total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -MISMATCH))])
-        lowest = np.minimum.accumulate(total)
-        stop = int(np.argmax(total - lowest))
-        start = int(np.flatnonzero(total[:stop + 1] == lowest[stop])[-1])
+        if len(equal) == len(own) and total[-1] >= 0:
+            return begin, end, int(equal.sum())
+        # Enough words agree between two places if the total is no lower at the second. The lowest total so far only
+        # falls, so the first place that is low enough for an end is found by bisection.
+        lowest = np.minimum.accumulate(np.where(equal, total[:-1], len(equal) + 1))
+        stops = np.flatnonzero(equal) + 1
+        if not len(stops):
+            return None
+        starts = np.searchsorted(-lowest, -total[stops])
+        best = int(np.argmax(stops - starts))
+        start, stop = int(starts[best]), int(stops[best])
         if stop - start < min(MIN_WORDS, len(own)):
             return None
         return begin + start, begin + stop, int(equal[start:stop].sum())
