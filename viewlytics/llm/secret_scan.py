@@ -29,10 +29,14 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Least entropy in bits of a window of 20 characters, by character class of the candidate.
 ENTROPY_LIMITS = {"hex": 3.0, "alnum": 3.7, "base64": 3.7}
-#: Strings that look random but are no secrets: UUIDs, paths, one letter case without digits, digits alone.
+#: A part of a path that reads as a word: words run together, capitals or one letter, with a short number; or a number.
+WORD = r"(?:(?:[A-Z]?[a-z]{2,}+)++[0-9]{0,4}|[A-Z]{2,}+[0-9]{0,4}|[A-Za-z][0-9]{0,4}|[0-9]{1,8})"
+#: Strings that look random but are no secrets: UUIDs, paths made of words, one letter case without digits, digits alone.
+#: Slashes alone make no path, as random base64 has them too.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/|/.*/.*/|^https?",
+    rf"^(?=[^/]*/)[/_=+-]*+(?:{WORD}(?:[/_=+-]++|$))++$",
+    r"^https?",
     r"^[^0-9]*$",
     r"^[0-9_=+/-]+$",
     r"(?i)example|placeholder|changeme",
