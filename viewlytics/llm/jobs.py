@@ -32,7 +32,7 @@ def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long paragraphs that several documents share, with the ones to remove."""
+    """Paragraphs and passages that several documents share, with the ones to remove."""
     return repeated_paragraphs.repeated_paragraphs(table(spark, data_dir, "documents"))
 
 

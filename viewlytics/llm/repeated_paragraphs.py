@@ -1,7 +1,7 @@
 """Repeated paragraphs across documents by MinHash banding and exact verification.
 
-A paragraph is a line of at least 40 words. Equal paragraphs are collapsed
-first. The rest meet where one of 16 bands of 4 MinHash values agrees, which
+A paragraph is a line of at least five words, the length of one shingle. Equal
+paragraphs are collapsed first. The rest meet where one of 16 bands of 4 MinHash values agrees, which
 two paragraphs alike by 0.8 miss about twice in 10,000 times; likeness is then
 checked on their whole sets of five-word shingles. Of each group that spans
 several documents the first paragraph stays and the others may be removed.
@@ -29,7 +29,7 @@ from viewlytics.llm.near_duplicates import band_keys
 from viewlytics.llm.tables import batch_of, columns, free_name, stored
 from viewlytics.llm.words import MULTIPLIER, encode, mix, power_tables, shingle_sets, slices, split_words
 
-MIN_WORDS = 40
+MIN_WORDS = 5
 BANDS, ROWS = 16, 4
 PERCENT = 80
 PARAGRAPH = columns("doc_id long, paragraph int, start int, end int, words int, items long, sum long, mixed long, keys longs")
@@ -48,7 +48,7 @@ def minhash(sets: list[np.ndarray], size: int = BANDS * ROWS) -> np.ndarray:
 
 
 def _paragraphs(documents: DataFrame, min_words: int) -> DataFrame:
-    """Place, set size, digests and band keys of every long line."""
+    """Place, set size, digests and band keys of every line of ``min_words`` or more."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for begin in range(0, whole.num_rows, 500):
