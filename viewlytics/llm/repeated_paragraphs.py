@@ -84,7 +84,7 @@ def cuts(values: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 
 def _passages(documents: DataFrame) -> DataFrame:
-    """Place and digests of the words after every cut. One word or a few over and over are no passage."""
+    """Place and digests of the words after every cut."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, every = batch.column("id").to_numpy(), encode(batch.column("text").to_pylist())
@@ -97,9 +97,6 @@ def _passages(documents: DataFrame) -> DataFrame:
                 last = at + PASSAGE_WORDS - 1
                 inside = words.text[at] == words.text[last]
                 at, last = at[inside], last[inside]
-                held = np.sort(words.hashes[at[:, None] + np.arange(PASSAGE_WORDS)], axis=1)
-                varied = 2 * (1 + np.count_nonzero(np.diff(held, axis=1), axis=1)) >= PASSAGE_WORDS
-                at, last = at[varied], last[varied]
                 up, down = power_tables(n + 1)
                 digests = []
                 for values in (words.hashes, mix(words.hashes)):
