@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of Parquet tables: ``(spark, data_dir) -> DataFrame``.
 
-``data_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``pages``, each as
-``<name>.parquet``. The tokenizer is taken from the folder that the
-environment variable ``TOKENIZER_DIR`` names.
+``data_dir`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and
+``embeddings``, each as ``<name>.parquet``. Tokenizers are taken from the folder
+that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewlytics.llm import (contamination, fingerprints, near_duplicates, packing, quality, repeated_paragraphs,
-                            secret_scan, suffixes, toxicity, warc)
+from viewlytics.llm import (byte_tokens, centroids, contamination, fingerprints, near_duplicates, packing, quality,
+                            repeated_paragraphs, secret_scan, suffixes, toxicity, warc)
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +78,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and toxic spans of every document, learnt from the labelled training rows."""
     return toxicity.toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def byte_token_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level token ids of every document, and the text decoded from them, both as digests."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    encoded = byte_tokens.encode(table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return byte_tokens.decode(encoded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with its distance and the cluster's inertia."""
+    return centroids.cluster_vectors(table(spark, data_dir, "embeddings"))
