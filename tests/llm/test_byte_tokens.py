@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,13 +12,13 @@ from viewlytics.llm import byte_tokens, jobs
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], jobs.BYTE_RANKS)
 with open(RANKS, "rb") as file:
-    CODEC = byte_tokens.Codec(file.read())
-OTHER = tiktoken.Encoding("other", pat_str=byte_tokens.PATTERN, mergeable_ranks=CODEC.machine.ranks, special_tokens={})
-PIECES = [token.decode("utf-8", "ignore") for token in CODEC.machine.ranks]
+    ENCODER = byte_tokens.Encoder(file.read())
+OTHER = tiktoken.Encoding("other", pat_str=byte_tokens.PATTERN, mergeable_ranks=ENCODER.machine.ranks, special_tokens={})
+PIECES = [token.decode("utf-8", "ignore") for token in ENCODER.machine.ranks]
 
 
 def ids(text):
-    return np.frombuffer(CODEC.encode(text), dtype="<u4").tolist()
+    return np.frombuffer(ENCODER.encode(text), dtype="<u4").tolist()
 
 
 @settings(max_examples=400, deadline=None)
@@ -25,11 +26,13 @@ def ids(text):
                  st.text(alphabet="abth e'sn-=\n\t", max_size=80)))
 def test_ids_equal_those_of_another_implementation(text):
     assert ids(text) == OTHER.encode_ordinary(text)
-    assert "".join(CODEC.pieces(CODEC.encode(text))) == text
+    assert "".join(byte_tokens.pieces(ENCODER.encode(text), ENCODER.machine.tokens)) == text
 
 
-def test_any_ranks():
+@pytest.mark.parametrize("lookahead", [byte_tokens.LOOKAHEAD, 16])
+def test_any_ranks(monkeypatch, lookahead):
     """Ranks made up so that a pair formed late can be merged before others; nothing depends on their order."""
+    monkeypatch.setattr(byte_tokens, "LOOKAHEAD", lookahead)
     rng = np.random.default_rng(3)
     letters = [bytes([i]) for i in range(256)]
     for _ in range(30):
@@ -48,12 +51,12 @@ def test_long_texts_are_split_where_it_changes_nothing(monkeypatch):
     monkeypatch.setattr(byte_tokens, "SLICE", 37)
     assert "".join(byte_tokens.slices(text)) == text and len(list(byte_tokens.slices(text))) > 50
     assert ids(text) == whole
-    assert "".join(CODEC.pieces(CODEC.encode("é€😀" * 40))) == "é€😀" * 40
+    assert "".join(byte_tokens.pieces(ENCODER.encode("é€😀" * 40), ENCODER.machine.tokens)) == "é€😀" * 40
 
 
 def test_several_megabytes():
     text = "Some words, and 12345 numbers!\n" * 100_000 + "q" * 1_000_000
-    assert "".join(CODEC.pieces(CODEC.encode(text))) == text
+    assert "".join(byte_tokens.pieces(ENCODER.encode(text), ENCODER.machine.tokens)) == text
 
 
 def test_odd_rows(spark):

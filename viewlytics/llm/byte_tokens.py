@@ -2,10 +2,10 @@
 
 A token sequence is the one that merging gives if that holds for each pair of
 neighbours in it. So text can be read byte by byte: the machine's state is the
-set of ways in which the bytes so far can still become tokens. States and
-their transitions are made when a text first needs them. A token is given out
-as soon as all ways agree on it, which takes no more bytes than the longest
-token has.
+set of ways in which the last bytes can still become tokens. States and
+their transitions are made when a text first needs them. Each transition tells
+the last token of the text up to there. Tokens that all ways have behind them
+are sure and are given out.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Code points that are split, and ids that are decoded, at a time.
 SLICE = 1_000_000
+#: Bytes of a match after which its sure tokens are given out.
+LOOKAHEAD = 4096
 #: States and matches that a worker remembers; and the longest such match.
-STATES, MATCHES, LONGEST_MATCH = 200_000, 800_000, 64
+STATES, MATCHES, LONGEST_MATCH = 100_000, 500_000, 64
 #: Stands for an id that the vocabulary lacks.
 UNKNOWN = "�".encode()
 #: Rank of pairs that are never merged.
@@ -49,11 +51,11 @@ class Transducer:
 
     def reset(self) -> None:
         """Forget all states but the first."""
-        # A state: the last token given out, and the ways on. A way: the tokens chosen since, and the bytes of the next.
-        self.states = [(None, (((), b""),))]
+        # A state holds the ways on: for each, the token before it and the bytes of the next token so far.
+        self.states = [((None, b""),)]
         self.numbers = {self.states[0]: 0}
-        # The number of a state times 256, plus a byte, leads to the tokens given out and the next state's number.
-        self.moves: dict[int, tuple[tuple[int, ...], int]] = {}
+        # The number of a state times 256, plus a byte, leads to the last token up to there and the next state's number.
+        self.moves: dict[int, tuple[int, int]] = {}
         self.pairs: dict[tuple[int | None, int], bool] = {}
 
     def merged(self, text: bytes, until: int = 1) -> list[bytes]:
@@ -118,30 +120,37 @@ class Transducer:
             known = self.pairs[pair] = not joined
         return known
 
-    def move(self, number: int, byte: int) -> tuple[tuple[int, ...], int]:
-        """Tokens that are certain after ``byte``, and the number of the next state."""
-        last, ways = self.states[number]
-        on, whole, end = [], None, BYTES[byte]
-        for chosen, pending in ways:
+    def move(self, number: int, byte: int) -> tuple[int, int]:
+        """The last token of the text up to ``byte``, and the number of the next state."""
+        on, last, end = [], None, BYTES[byte]
+        for left, pending in self.states[number]:
             grown = pending + end
             if grown in self.longer:
-                on.append((chosen, grown))
+                on.append((left, grown))
             # Merging gives one result, so one way at most ends in a token here.
-            if whole is None and grown in self.ranks:
-                token = self.ranks[grown]
-                if self.follows(chosen[-1] if chosen else last, token):
-                    whole = *chosen, token
-        on.append((whole, b""))
-        given = ()
-        if on[0][0]:
-            given = tuple(os.path.commonprefix([chosen for chosen, _ in on]))
-            if given:
-                last, on = given[-1], [(chosen[len(given):], pending) for chosen, pending in on]
-        state = last, tuple(on)
+            if last is None and grown in self.ranks and self.follows(left, self.ranks[grown]):
+                last = self.ranks[grown]
+        state = *on, (last, b"")
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
             self.states.append(state)
-        return given, self.numbers[state]
+        return last, self.numbers[state]
+
+    def back(self, lasts: list[int], at: int, until: int = 0) -> list[int]:
+        """Tokens between ``until`` and ``at``, given the last token up to each place."""
+        found = []
+        while at > until:
+            found.append(lasts[at - 1])
+            at -= len(self.tokens[found[-1]])
+        return found[::-1]
+
+    def sure(self, lasts: list[int], state: int) -> int:
+        """The last place that all ways on from a state go through."""
+        places = {len(lasts) - len(pending) for _, pending in self.states[state]}
+        while len(places) > 1:
+            places.remove(at := max(places))
+            places.add(at - len(self.tokens[lasts[at - 1]]))
+        return places.pop()
 
     def encode(self, text: bytes) -> list[int]:
         """Token ids of ``text``; a text that is a token of its own is that token."""
@@ -149,14 +158,18 @@ class Transducer:
             return [self.ranks[text]]
         if len(self.states) > STATES:
             self.reset()
-        ids, state = [], 0
+        ids, lasts, state = [], [], 0
         for byte in text:
             known = self.moves.get(state << 8 | byte)
             if known is None:
                 known = self.moves[state << 8 | byte] = self.move(state, byte)
-            given, state = known
-            ids += given
-        return [*ids, *self.states[state][1][-1][0]]
+            last, state = known
+            lasts.append(last)
+            if len(lasts) % LOOKAHEAD == 0:
+                given = self.sure(lasts, state)
+                ids += self.back(lasts, given)
+                lasts = lasts[given:]
+        return ids + self.back(lasts, len(lasts))
 
 
 class Matches(dict):
@@ -193,8 +206,8 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-class Codec:
-    """Encodes and decodes whole texts."""
+class Encoder:
+    """Encodes whole texts."""
 
     def __init__(self, content: bytes, pattern: str = PATTERN):
         self.split = regex.compile(pattern).findall
@@ -210,20 +223,28 @@ class Codec:
             parts.append(b"".join(map(self.matches.__getitem__, self.split(part))))
         return b"".join(parts)
 
-    def pieces(self, ids: bytes) -> Iterator[str]:
-        """Text of ``ids``, part by part. Bytes of a character wait until it is complete."""
-        decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        numbers = np.frombuffer(ids, dtype="<u4")
-        for begin in range(0, len(numbers), SLICE):
-            part = numbers[begin:begin + SLICE].tolist()
-            yield decoder.decode(b"".join([self.machine.tokens.get(i, UNKNOWN) for i in part]))
-        yield decoder.decode(b"", final=True)
+
+
+def pieces(ids: bytes, tokens: dict[int, bytes]) -> Iterator[str]:
+    """Text of ``ids``, part by part. Bytes of a character wait until it is complete."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    numbers = np.frombuffer(ids, dtype="<u4")
+    for begin in range(0, len(numbers), SLICE):
+        part = numbers[begin:begin + SLICE].tolist()
+        yield decoder.decode(b"".join([tokens.get(i, UNKNOWN) for i in part]))
+    yield decoder.decode(b"", final=True)
+
+
+@functools.lru_cache(maxsize=2)
+def encoder(content: bytes, pattern: str) -> Encoder:
+    """The worker's encoder for a ranks file, made once."""
+    return Encoder(content, pattern)
 
 
 @functools.lru_cache(maxsize=2)
-def codec(content: bytes, pattern: str = PATTERN) -> Codec:
-    """The worker's codec for a ranks file, made once."""
-    return Codec(content, pattern)
+def tokens_by_id(content: bytes) -> dict[int, bytes]:
+    """The worker's vocabulary for a ranks file, read once."""
+    return {rank: token for token, rank in read_ranks(content).items()}
 
 
 def _content(path: str) -> bytes:
@@ -243,7 +264,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", name: str = "ids"
 
     @F.pandas_udf("binary")
     def to_ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = codec(ranks.value, pattern)
+        own = encoder(ranks.value, pattern)
         for batch in texts:
             yield pd.Series([own.encode(t or "") for t in batch], dtype=object)
 
@@ -260,8 +281,8 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "ids", name: str = "decode
 
     @F.pandas_udf("string")
     def to_text(values: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = codec(ranks.value)
+        tokens = tokens_by_id(ranks.value)
         for batch in values:
-            yield pd.Series(["".join(own.pieces(v or b"")) for v in batch], dtype=object)
+            yield pd.Series(["".join(pieces(v or b"", tokens)) for v in batch], dtype=object)
 
     return df.withColumn(name, to_text(F.col(ids)))
