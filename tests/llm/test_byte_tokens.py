@@ -60,11 +60,13 @@ def test_several_megabytes():
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "a"), (2, "", "b"), (2, "hello  world", "c"), (2, "hello  world", "c"), (None, "퟿\x00", None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, decoded string")
-    encoded = byte_tokens.encode(docs, RANKS)
-    found = byte_tokens.decode(encoded, RANKS, name="again").orderBy("doc_id", "text").collect()
-    assert [(r.text or "", r.decoded) for r in found] == [(r.again, r.decoded) for r in found]
+    rows = [(1, None, "a"), (2, "", "b"), (2, "hello  world", "c"), (2, "hello  world", "c"), (None, "\ud7ff\x00", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, encoded_text string")
+    encoded = byte_tokens.encode(docs, RANKS, keep=("doc_id", "text", "encoded_text"), decoded=True)
+    found = byte_tokens.decode(encoded, RANKS, name="again").collect()
+    assert sorted((r.doc_id or 0, r.text or "", r.encoded_text or "") for r in found) == sorted(
+        (i or 0, t or "", c or "") for i, t, c in rows)
+    assert all(r.decoded == r.again == (r.text or "") for r in found)
     assert [len(r.ids) for r in found if not r.text] == [0, 0]
     assert byte_tokens.decode(encoded.limit(0), RANKS).count() == 0
     broken = spark.createDataFrame([(bytearray(np.array([50256, 447], dtype="<u4").tobytes()),), (None,)], "ids binary")

@@ -19,9 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from viewlytics.llm.tables import columns, free_name
 
 #: Contractions; letters, digits and symbols, each with the space before them; white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,7 +34,9 @@ SLICE = 1_000_000
 #: Bytes of a match after which its sure tokens are given out.
 LOOKAHEAD = 4096
 #: States and matches that a worker remembers; and the longest such match.
-STATES, MATCHES, LONGEST_MATCH = 100_000, 500_000, 64
+STATES, MATCHES, LONGEST_MATCH = 100_000, 400_000, 64
+#: Rows that are encoded at a time.
+ROWS = 500
 #: Stands for an id that the vocabulary lacks.
 UNKNOWN = "�".encode()
 #: Rank of pairs that are never merged.
@@ -252,30 +258,44 @@ def _content(path: str) -> bytes:
         return file.read()
 
 
-def encode(df: DataFrame, ranks_path: str, text: str = "text", name: str = "ids", pattern: str = PATTERN) -> DataFrame:
-    """Add column ``name``: token ids of each text as little-endian unsigned 32-bit numbers in one binary value.
+def encode(df: DataFrame, ranks_path: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
+           pattern: str = PATTERN, decoded: bool = False) -> DataFrame:
+    """Token ids of each text: the columns in ``keep``, then ``ids``.
 
-    ``ranks_path`` names a file on the driver with one base64 token and its
-    rank a line; the ranks go to every executor. Each match of ``pattern`` is
-    encoded by itself, without special tokens. A null text has the ids of an
-    empty one, none. Rows and other columns stay; one called ``name`` is replaced.
+    ``ids`` holds little-endian unsigned 32-bit numbers in one binary value, as
+    ``numpy.frombuffer(ids, "<u4")`` reads them. With ``decoded`` a column of that
+    name follows, the text that the ids give back. ``ranks_path`` names a file on
+    the driver with one base64 token and its rank a line; its content goes to
+    every executor. Each match of ``pattern`` is encoded by itself, without
+    special tokens. A null text has the ids of an empty one, none. Repeated rows
+    stay. None of ``keep`` may be called ``ids`` or ``decoded``.
     """
+    source = free_name(df, "encoded_text")
+    rows = df.select(*keep, F.col(text).alias(source))
     ranks = df.sparkSession.sparkContext.broadcast(_content(ranks_path))
+    added = columns("ids binary, decoded string" if decoded else "ids binary")
+    schema = T.StructType([*rows.select(*keep).schema, *added])
 
-    @F.pandas_udf("binary")
-    def to_ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(ranks.value, pattern)
-        for batch in texts:
-            yield pd.Series([own.encode(t or "") for t in batch], dtype=object)
+        for whole in batches:
+            for begin in range(0, whole.num_rows, ROWS):
+                part = whole.slice(begin, ROWS)
+                ids = [own.encode(t or "") for t in part.column(len(keep)).to_pylist()]
+                new = [pa.array(ids, pa.binary())]
+                if decoded:
+                    new.append(pa.array(["".join(pieces(i, own.machine.tokens)) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], *new], schema.names)
 
-    return df.withColumn(name, to_ids(F.col(text)))
+    return rows.mapInArrow(to_ids, schema)
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
     """Add column ``name``: the text of ``ids``, as :func:`encode` writes them.
 
     Bytes that are no UTF-8, and ids that the vocabulary lacks, become U+FFFD.
-    Null ids give an empty text. Rows and other columns stay.
+    Null ids give an empty text. Rows and other columns stay; one called ``name``
+    is replaced.
     """
     ranks = df.sparkSession.sparkContext.broadcast(_content(ranks_path))
 

@@ -83,8 +83,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level token ids of every document, and the text decoded from them, both as digests."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
-    encoded = byte_tokens.encode(table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return byte_tokens.decode(encoded, ranks).select(
+    encoded = byte_tokens.encode(table(spark, data_dir, "documents"), ranks, decoded=True)
+    return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
