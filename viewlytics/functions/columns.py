@@ -15,6 +15,8 @@ _DAY_FIRST_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 # an optional fraction, optionally 'Z' or a +hh:mm / -hh:mm offset.
 _ISO_INSTANT = r"^\d{4}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
 _ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+# A date, a time to the second or finer, and a zone: what Spark reads as it stands.
+_COMPLETE_INSTANT = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 _OUTER_SPACE = r"^\s+|\s+$"
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -47,7 +49,8 @@ def safe_timestamp(c: Column | str) -> Column:
         .otherwise(local)
     )
     zoned = F.concat(full, F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(text.rlike(_ISO_INSTANT), zoned.try_cast("timestamp"))
+    return F.when(text.rlike(_COMPLETE_INSTANT), text.try_cast("timestamp")).when(
+        text.rlike(_ISO_INSTANT), zoned.try_cast("timestamp"))
 
 
 def _strict(c: Column | str, to: str, what: str) -> Column:

@@ -16,9 +16,9 @@ from viewlytics.operators import delivery as _delivery
 from viewlytics.operators import anomalies, engagement, keys, kpis, patterns, propensity, quality, sessions, silver
 from viewlytics.operators import last_watched as _lw
 from viewlytics.plans import warehouse
-from viewlytics.session import ensure_utc, new_work_dir, shared_root
+from viewlytics.session import ensure_utc, new_work_dir
 from viewlytics.sources import landing
-from viewlytics.sources.tables import TableStore
+from viewlytics.sources.tables import Change, TableStore
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,35 +55,40 @@ class Silver:
 
     @functools.cached_property
     def sessions(self) -> DataFrame:
-        """The session fact, computed once and checkpointed in the shared folder.
+        """The session fact, written once to a fresh warehouse folder.
 
-        Several KPIs read it more than once; materialising it avoids
-        re-aggregating the events for each use and cuts the lineage.
+        Several KPIs read it more than once. The totals are stored before
+        sessions are ranked, so the events are read once.
         """
-        shared_root(self.spark)
-        return sessions.fact_sessions(self.events).checkpoint()
+        change = Change(TableStore(self.spark, new_work_dir(self.spark, "warehouse")))
+        parts = change.replace(sessions.session_parts(self.events), "silver", "session_parts")
+        fact = change.replace(sessions.sessions_of_parts(parts), "silver", "fact_sessions")
+        change.commit()
+        return fact
 
 
-    @functools.cached_property
-    def ranked_totals(self) -> DataFrame:
-        """Session totals with ranks, for jobs that need no first touch; computed by the job that reads it."""
-        return sessions.rank_sessions(sessions.session_totals(self.events))
+def _written(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Write a table to a fresh warehouse folder and return the stored copy."""
+    change = Change(TableStore(spark, new_work_dir(spark, "warehouse")))
+    stored = change.replace(df, layer, name)
+    change.commit()
+    return stored
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Silver(spark, data_dir).users
+    return _written(spark, Silver(spark, data_dir).users, "silver", "dim_users")
 
 
 def dim_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Silver(spark, data_dir).videos
+    return _written(spark, Silver(spark, data_dir).videos, "silver", "dim_videos")
 
 
 def dim_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Silver(spark, data_dir).devices
+    return _written(spark, Silver(spark, data_dir).devices, "silver", "dim_devices")
 
 
 def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Silver(spark, data_dir).events
+    return _written(spark, Silver(spark, data_dir).events, "silver", "fact_events")
 
 
 def fact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +112,12 @@ def nth_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_new_user_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.kpi_new_user_conversion(Silver(spark, data_dir).ranked_totals)
+    kpi = kpis.kpi_new_user_conversion(Silver(spark, data_dir).sessions)
+    return _written(spark, kpi, "gold", "kpi_new_user_conversion")
 
 
 def conversion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.conversion_counts(Silver(spark, data_dir).ranked_totals)
+    return kpis.conversion_counts(Silver(spark, data_dir).sessions)
 
 
 def first_session_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +132,7 @@ def genre_return_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_retention_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Silver(spark, data_dir)
-    return kpis.kpi_retention_by_genre(s.sessions, s.events, s.videos)
+    return _written(spark, kpis.kpi_retention_by_genre(s.sessions, s.events, s.videos), "gold", "kpi_retention_by_genre")
 
 
 def genre_retention_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +151,7 @@ def session_device_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_device_drop_off(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Silver(spark, data_dir)
-    return kpis.kpi_device_drop_off(s.sessions, s.events, s.videos)
+    return _written(spark, kpis.kpi_device_drop_off(s.sessions, s.events, s.videos), "gold", "kpi_device_drop_off")
 
 
 def device_drop_off_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,12 +160,12 @@ def device_drop_off_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Silver(spark, data_dir)
-    return kpis.conversion_by_tier(s.ranked_totals, s.users)
+    return kpis.conversion_by_tier(s.sessions, s.users)
 
 
 def conversion_by_signup_month(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Silver(spark, data_dir)
-    return kpis.conversion_by_signup_month(s.ranked_totals, s.users)
+    return kpis.conversion_by_signup_month(s.sessions, s.users)
 
 
 def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +177,7 @@ def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.user_engagement_summary(Silver(spark, data_dir).ranked_totals)
+    return engagement.user_engagement_summary(Silver(spark, data_dir).sessions)
 
 
 def video_watch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +215,7 @@ def genre_watch_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.session_duration_percentiles(Silver(spark, data_dir).ranked_totals)
+    return engagement.session_duration_percentiles(Silver(spark, data_dir).sessions)
 
 
 # --- data quality ----------------------------------------------------------
@@ -272,7 +278,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.load_events_json(_lines(spark, data_dir))
+    """Bronze events as stored; rejected lines are stored beside them."""
+    change = Change(TableStore(spark, new_work_dir(spark, "warehouse")))
+    events = warehouse.load_lines(change, _lines(spark, data_dir))
+    change.commit()
+    return events
 
 
 def scan_events_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,15 +94,32 @@ def session_ranks(events: DataFrame) -> DataFrame:
     return rank_sessions(totals).select("session_id", "user_id", "session_start_time", "session_rank")
 
 
-def fact_sessions(events: DataFrame) -> DataFrame:
-    """One row per ``(session_id, user_id)``: totals, first touch and rank.
+def session_parts(events: DataFrame) -> DataFrame:
+    """Totals and earliest event per ``(session_id, user_id)`` of some events.
 
-    Totals and the earliest event come from one aggregation; the earliest event
-    of a session that several users share is then the earliest of theirs.
+    Parts of several sets of events add up: see :func:`merged_parts`.
     """
-    parts = _with_session(events).groupBy("session_id", "user_id").agg(*_totals(), F.min(_touch()).alias("first"))
-    parts = parts.withColumn("first", F.min("first").over(Window.partitionBy("session_id")))
-    touched = parts.select(
+    return _with_session(events).groupBy("session_id", "user_id").agg(*_totals(), F.min(_touch()).alias("first"))
+
+
+def merged_parts(parts: DataFrame) -> DataFrame:
+    """One part per ``(session_id, user_id)``, the same as if all its events had been read at once."""
+    return parts.groupBy("session_id", "user_id").agg(
+        F.min("session_start_time").alias("session_start_time"),
+        F.max("session_end_time").alias("session_end_time"),
+        F.sum("total_watch_time").alias("total_watch_time"),
+        F.bool_or("has_heart_reaction").alias("has_heart_reaction"),
+        F.min("first").alias("first"),
+    )
+
+
+def sessions_of_parts(parts: DataFrame) -> DataFrame:
+    """The session fact from one part per ``(session_id, user_id)``.
+
+    The earliest event of a session that several users share is the earliest of theirs.
+    """
+    shared = parts.withColumn("first", F.min("first").over(Window.partitionBy("session_id")))
+    touched = shared.select(
         "*",
         F.col("first.video_id").alias("first_video_id"),
         F.col("first.device_os").alias("first_device_os"),
@@ -111,6 +128,11 @@ def fact_sessions(events: DataFrame) -> DataFrame:
     return rank_sessions(touched).select(*SESSION_COLUMNS)
 
 
+def fact_sessions(events: DataFrame) -> DataFrame:
+    """One row per ``(session_id, user_id)``: totals, first touch and rank."""
+    return sessions_of_parts(session_parts(events))
+
+
 def nth_sessions(sessions: DataFrame, n: int = 2) -> DataFrame:
     """Each user's n-th session (n = 1 first sessions, n = 2 second sessions)."""
     return sessions.where(F.col("session_rank") == F.lit(n))

@@ -14,12 +14,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewlytics.operators import delivery, keys, kpis, last_watched, sessions, silver
-from viewlytics.schemas import BRONZE_SCHEMAS
+from viewlytics.schemas import BRONZE_SCHEMAS, RAW_EVENTS
 from viewlytics.session import ensure_utc
 from viewlytics.sources import landing
-from viewlytics.sources.tables import TableStore
+from viewlytics.sources.tables import Change, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +54,17 @@ def replace_table(store: TableStore, df: DataFrame, layer: str, name: str) -> in
     return store.replace(df, layer, name)
 
 
+def load_lines(change: Change, lines: DataFrame, add: bool = False) -> DataFrame:
+    """Write the bronze events and the rejected lines of a landing log in one pass; returns the new events."""
+    record = [F.col("record")[c].alias(c) for c in RAW_EVENTS.fieldNames()]
+    rejected = F.col("kind") == "rejected"
+    dealt = landing.classify_lines(lines).where(F.col("kind") != "blank").select(
+        "kind", *record, *[F.when(rejected, F.col(c)).alias(c) for c in ("file_name", "line_no", "line")])
+    schema = StructType([f for f in dealt.schema if f.name in ("file_name", "line_no", "line")])
+    new = change.split(dealt, "bronze", {"object": ("raw_events", RAW_EVENTS), "rejected": (QUARANTINE, schema)}, add)
+    return new["raw_events"]
+
+
 def load_bronze(
     spark: SparkSession,
     store: TableStore,
@@ -74,9 +86,12 @@ def load_bronze(
         "raw_users": store.replace(_csv(spark, users, landing.read_users_csv), "bronze", "raw_users"),
         "raw_videos": store.replace(_csv(spark, videos, landing.read_videos_csv), "bronze", "raw_videos"),
         "raw_devices": store.replace(_csv(spark, devices, landing.read_devices_csv), "bronze", "raw_devices"),
-        "raw_events": store.replace(landing.load_events_json(event_lines), "bronze", "raw_events"),
     }
-    rejected = store.replace(landing.rejected_lines(event_lines), "bronze", QUARANTINE)
+    change = Change(store)
+    load_lines(change, event_lines)
+    change.commit()
+    loaded["raw_events"] = store.row_count("bronze", "raw_events")
+    rejected = store.row_count("bronze", QUARANTINE)
     rows = [(name, n, rejected if name == "raw_events" else 0) for name, n in loaded.items()]
     return _counts(spark, rows, "table_name string, rows_loaded bigint, rows_rejected bigint")
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
@@ -69,3 +70,45 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small UTF-8 file."""
+    hpath, fs = _hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that appears whole or not at all; false if ``path`` is taken."""
+    folder, name = path.rsplit("/", 1)
+    target, fs = _hadoop_path(spark, path)
+    draft, _ = _hadoop_path(spark, f"{folder}/_{uuid.uuid4().hex}-{name}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    keep = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(target), keep)
+    except Py4JJavaError:
+        if not fs.exists(target):
+            raise
+        fs.delete(draft, False)
+        return False
+    return True
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the calling object wrote itself in this run."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)

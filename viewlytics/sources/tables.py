@@ -1,78 +1,194 @@
-"""A folder of Parquet tables that are replaced all-or-nothing.
+"""A folder of Parquet tables that change all-or-nothing, one or several at a time.
 
-Every write of a table goes to a new version folder ``<root>/<layer>/<name>/
-v<NNNNNNNN>``; Spark's job commit writes ``_SUCCESS`` last, and readers take
-the newest version that has it. A write that fails part-way therefore leaves
-the previous version readable, and a rerun simply writes the next version.
-Old versions are kept for readers still using them; nothing is deleted.
+Data files go to fresh folders. A snapshot, one small file, then names the
+folders that make up every table, and readers follow the newest snapshot. So a
+write that fails part-way changes nothing, appended rows appear together, and
+the tables changed in one :class:`Change` always fit each other.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from viewlytics.session import list_dir, path_exists
+from viewlytics.session import delete_own, list_dir, path_exists, publish_text, read_text
 
 LAYERS = ("bronze", "silver", "gold")
 
 
+class Table(NamedTuple):
+    """What a snapshot says about a table: its schema, and its data folders below the store's root."""
+
+    schema: dict
+    folders: list[str]
+
+
+class ConcurrentChangeError(RuntimeError):
+    """A table to be replaced was changed by another writer in the meantime."""
+
+
 class TableStore:
-    """Versioned Parquet tables under one root folder (shared by all executors)."""
+    """Parquet tables under one root folder that all executors share."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def table_path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
-
-    def _committed(self, layer: str, name: str) -> list[str]:
-        base = self.table_path(layer, name)
-        return [
-            v for v in list_dir(self.spark, base)
-            if v.startswith("v") and path_exists(self.spark, f"{base}/{v}/_SUCCESS")
-        ]
-
-    def current_path(self, layer: str, name: str) -> str | None:
-        versions = self._committed(layer, name)
-        return f"{self.table_path(layer, name)}/{versions[-1]}" if versions else None
+        self._own: set[str] = set()
+
+    def _snapshots(self) -> list[str]:
+        return [n for n in list_dir(self.spark, f"{self.root}/snapshots") if n.endswith(".json") and n[0].isdigit()]
+
+    def snapshot(self) -> tuple[int, dict[str, Table]]:
+        """Number and tables (``layer/name``) of the newest snapshot; 0 and none before the first."""
+        names = self._snapshots()
+        if not names:
+            return 0, {}
+        tables = json.loads(read_text(self.spark, f"{self.root}/snapshots/{names[-1]}"))
+        return int(names[-1].removesuffix(".json")), {k: Table(*v) for k, v in tables.items()}
+
+    def load(self, table: Table) -> DataFrame:
+        """The rows of a table of some snapshot."""
+        schema = StructType.fromJson(table.schema)
+        if not table.folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in table.folders))
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.current_path(layer, name) is not None
+        return f"{layer}/{name}" in self.snapshot()[1]
 
     def read(self, layer: str, name: str) -> DataFrame:
-        path = self.current_path(layer, name)
-        if path is None:
-            raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def _next_version(self, layer: str, name: str) -> str:
-        existing = [v for v in list_dir(self.spark, self.table_path(layer, name)) if v.startswith("v")]
-        n = max((int(v[1:]) for v in existing if v[1:].isdigit()), default=0) + 1
-        return f"{self.table_path(layer, name)}/v{n:08d}"
+        tables = self.snapshot()[1]
+        if f"{layer}/{name}" not in tables:
+            raise FileNotFoundError(f"no table {layer}.{name} under {self.root}")
+        return self.load(tables[f"{layer}/{name}"])
 
     def replace(self, df: DataFrame, layer: str, name: str) -> int:
-        """Write ``df`` as the new version of the table; returns its row count."""
-        target = self._next_version(layer, name)
-        df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target).count()
+        """Store ``df`` as the table's new content; returns its row count."""
+        change = Change(self)
+        change.replace(df, layer, name)
+        change.commit()
+        return self.row_count(layer, name)
+
+    def append(self, df: DataFrame, layer: str, name: str) -> None:
+        """Add the rows of ``df``; a table that does not exist yet is created."""
+        change = Change(self)
+        change.append(df, layer, name)
+        change.commit()
 
     def reset(self, layer: str, name: str, schema: StructType) -> None:
         """Make the table empty with the given fixed schema."""
         self.replace(self.spark.createDataFrame([], schema), layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        """Add the rows of ``df`` to the current version of the table.
+    def row_count(self, layer: str, name: str) -> int:
+        return self.read(layer, name).count()
+
+    def forget_older(self) -> list[str]:
+        """Delete what only older snapshots need, as far as this object wrote it.
 
-        Spark's file commit makes the new files appear together when the job
-        commits; a table that does not exist yet is created.
+        Returns the paths that are left: files of other runs, which whoever owns
+        the folder has to delete.
         """
-        current = self.current_path(layer, name)
-        if current is None:
-            self.replace(df, layer, name)
+        number, tables = self.snapshot()
+        needed = {f.split("/kind=")[0] for t in tables.values() for f in t.folders}
+        old = [f"snapshots/{n}" for n in self._snapshots() if int(n.removesuffix(".json")) < number]
+        for layer in list_dir(self.spark, self.root):
+            if layer != "snapshots":
+                for name in list_dir(self.spark, f"{self.root}/{layer}"):
+                    old += [f"{layer}/{name}/{f}" for f in list_dir(self.spark, f"{self.root}/{layer}/{name}")]
+        old = [f for f in old if f not in needed]
+        for path in self._own.intersection(old):
+            delete_own(self.spark, f"{self.root}/{path}")
+        left = [f"{self.root}/{f}" for f in old if f not in self._own]
+        self._own.difference_update(old)
+        return left
+
+
+class Change:
+    """Changes to several tables that become visible together on :meth:`commit`.
+
+    Reading through the change shows what it has written so far. Without a
+    commit nothing happens but that unused files stay behind.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.number, self.tables = store.snapshot()
+        self.before = dict(self.tables)
+        self.replaced: set[str] = set()
+        self.added: dict[str, list[str]] = {}
+
+    def _written(self, df: DataFrame, layer: str, name: str, by: str | None = None) -> str:
+        folder = f"{layer}/{name}/{uuid.uuid4().hex}"
+        self.store._own.add(folder)
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(by) if by else writer).parquet(f"{self.store.root}/{folder}")
+        return folder
+
+    def _put(self, table: str, schema: StructType, folders: list[str], add: bool) -> None:
+        if add and table in self.tables:
+            known = self.tables[table]
+            self.tables[table] = Table(known.schema, [*known.folders, *folders])
+            self.added.setdefault(table, []).extend(folders)
         else:
-            df.write.mode("append").parquet(current)
+            self.tables[table] = Table(schema.jsonValue(), folders)
+            self.replaced.add(table)
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        return self.store.load(self.tables[f"{layer}/{name}"])
+
+    def parts(self, layer: str, name: str) -> int:
+        """In how many folders the table lies; 0 if it does not exist."""
+        return len(self.tables[f"{layer}/{name}"].folders) if f"{layer}/{name}" in self.tables else 0
+
+    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Write ``df`` as the table's new content, and return it as stored."""
+        self._put(f"{layer}/{name}", df.schema, [self._written(df, layer, name)], add=False)
+        return self.read(layer, name)
+
+    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Write ``df`` to be added to the table, and return the added rows as stored."""
+        folder = self._written(df, layer, name)
+        self._put(f"{layer}/{name}", df.schema, [folder], add=True)
+        return self.store.load(Table(df.schema.jsonValue(), [folder]))
+
+    def split(self, df: DataFrame, layer: str, tables: dict[str, tuple[str, StructType]], add: bool) -> dict[str, DataFrame]:
+        """Write ``df`` once and deal its rows to several tables by their ``kind``.
+
+        ``tables`` gives name and schema for each kind. Returns the new rows of
+        each table as stored; rows of other kinds are in none.
+        """
+        folder = self._written(df, layer, next(iter(tables.values()))[0], "kind")
+        new = {}
+        for kind, (name, schema) in tables.items():
+            part = f"{folder}/kind={kind}"
+            folders = [part] if path_exists(self.store.spark, f"{self.store.root}/{part}") else []
+            self._put(f"{layer}/{name}", schema, folders, add)
+            new[name] = self.store.load(Table(schema.jsonValue(), folders))
+        return new
+
+    def commit(self) -> None:
+        """Make all changes visible at once.
+
+        Rows that others appended meanwhile stay. If another writer changed a
+        table that this change replaces, nothing is committed.
+        """
+        while True:
+            number, tables = self.store.snapshot()
+            if number != self.number:
+                if any(tables.get(t) != self.before.get(t) for t in self.replaced):
+                    raise ConcurrentChangeError("a table was changed by another writer; run the change again")
+                for name, folders in self.added.items():
+                    if name not in self.replaced:
+                        tables[name] = Table(tables[name].schema, [*tables[name].folders, *folders])
+                tables.update({t: self.tables[t] for t in self.replaced})
+            else:
+                tables = self.tables
+            path = f"snapshots/{number + 1:08d}.json"
+            if publish_text(self.store.spark, f"{self.store.root}/{path}", json.dumps(tables)):
+                self.store._own.add(path)
+                return
 
-    def row_count(self, layer: str, name: str) -> int:
-        return self.read(layer, name).count()
