@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlytics.functions.columns import watch_seconds
-from viewlytics.operators.ordering import number_within, running_sum_within
+from viewlytics.operators.ordering import number_within
 
 SESSION_COLUMNS = (
     "session_id", "user_id", "session_start_time", "session_end_time", "total_watch_time",
@@ -138,6 +138,32 @@ def nth_sessions(sessions: DataFrame, n: int = 2) -> DataFrame:
     return sessions.where(F.col("session_rank") == F.lit(n))
 
 
+def _slices(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """Events with a user and a time, with the slice of time (as long as the gap) that each lies in.
+
+    Two events of one slice are less than the gap apart, so a slice never spans
+    two sessions of a user.
+    """
+    width = max(1, int(gap_minutes) * 60_000_000)
+    timed = events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    return timed.withColumn("slice", F.floor(F.unix_micros("event_timestamp") / F.lit(width)))
+
+
+def _numbered_slices(sliced: DataFrame, gap_minutes: int) -> DataFrame:
+    """First and last event, count and session number of every slice of a user.
+
+    Events are counted before any shuffle; a user has one row for each slice at
+    most, however many events there are.
+    """
+    found = sliced.groupBy("user_id", "slice").agg(
+        F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("user_id").orderBy("slice")
+    before = F.lag("last").over(in_order)
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    starts = found.withColumn("starts", (before.isNull() | (F.col("first") > before + gap)).cast("long"))
+    return starts.withColumn("session_number", F.sum("starts").over(in_order)).drop("starts")
+
+
 def sessionize_events(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Gap-based sessions per user, ignoring producer session ids.
 
@@ -146,41 +172,18 @@ def sessionize_events(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     (exactly the gap continues). Returns one row per built session:
     ``user_id, session_number, session_start, session_end, event_count``.
     """
-    return sessionized_events(events, gap_minutes).groupBy("user_id", "session_number").agg(
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("event_count"),
+    return _numbered_slices(_slices(events, gap_minutes), gap_minutes).groupBy("user_id", "session_number").agg(
+        F.min("first").alias("session_start"),
+        F.max("last").alias("session_end"),
+        F.sum("n").alias("event_count"),
     )
 
 
 def sessionized_events(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """The input events with user and time, each tagged with its ``session_number``.
-
-    The previous event of a user is found inside its UTC hour, or else is
-    the latest event of the user's nearest earlier hour, so no window spans
-    all of one user's events.
-    """
-    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    e = events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    # Hours since 1970, the same in every session time zone.
-    hour = F.floor(F.unix_seconds("event_timestamp") / 3600)
-    e = e.withColumn("__hour", hour)
-    in_hour = Window.partitionBy("user_id", "__hour").orderBy("event_timestamp")
-    e = e.withColumn("__prev", F.lag("event_timestamp").over(in_hour))
-    hours = e.groupBy("user_id", "__hour").agg(F.max("event_timestamp").alias("__hour_max"))
-    hours = hours.withColumn(
-        "__prev_hour_max",
-        F.lag("__hour_max").over(Window.partitionBy("user_id").orderBy("__hour")),
-    ).drop("__hour_max")
-    e = e.join(hours, ["user_id", "__hour"])
-    prev = F.coalesce(F.col("__prev"), F.col("__prev_hour_max"))
-    starts = prev.isNull() | (F.col("event_timestamp") > prev + gap)
-    e = e.withColumn("__start", starts)
-    numbered = running_sum_within(
-        e, "user_id", [F.col("event_timestamp")], F.col("__hour"),
-        F.col("__start").cast("long"), "session_number",
-    )
-    return numbered.drop("__hour", "__prev", "__prev_hour_max", "__start")
+    """The input events with user and time, each tagged with its ``session_number``."""
+    sliced = _slices(events, gap_minutes)
+    numbers = _numbered_slices(sliced, gap_minutes).select("user_id", "slice", "session_number")
+    return sliced.join(numbers, ["user_id", "slice"]).drop("slice")
 
 
 # Reference SQL (DuckDB) of the session models, used by the tests. It

@@ -61,8 +61,6 @@ def _read_csv(spark: SparkSession, paths: str | Sequence[str], schema) -> DataFr
     # FAILFAST when only some columns are read, so it is switched off.
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     df = spark.read.options(**_CSV_OPTIONS).schema(schema).csv(_as_list(paths))
-    # An unquoted empty field is NULL; the CSV reader reports it as the empty
-    # string when nullValue is a sentinel, so map unquoted empties back.
     return df
 
 
@@ -116,17 +114,21 @@ def _event_array_type() -> str:
     return f"array<struct<{fields}>>"
 
 
-def is_blank(line: Column) -> Column:
-    """Empty or only white space."""
-    return ~line.rlike(r"\S")
+#: The characters of white space around a line.
+_SPACE = " \t\n\v\f\r"
 
 
 def _stripped(line: Column) -> Column:
-    return F.regexp_replace(line, r"^\s+|\s+$", "")
+    return F.btrim(line, F.lit(_SPACE))
+
 
+def is_blank(line: Column) -> Column:
+    """Empty or only white space."""
+    return _stripped(line) == ""
 
-def _parsed_with_marker(line: Column) -> Column:
-    """The stripped line parsed as the first element of an array whose second element is a marker.
+
+def _parsed_with_marker(text: Column) -> Column:
+    """``text`` parsed as the first element of an array whose second element is a marker.
 
     If anything but one object stands before the marker, the array does not
     hold exactly these two. Numbers are put in quotes first, so they keep
@@ -134,27 +136,33 @@ def _parsed_with_marker(line: Column) -> Column:
     """
     marker = f'{{"{EVENT_COLUMNS[0]}":"end"}}'
     return F.from_json(
-        F.concat(F.lit("["), F.regexp_replace(_stripped(line), _BARE_NUMBER, '$1"$2"'), F.lit(f",{marker}]")),
+        F.concat(F.lit("["), F.regexp_replace(text, _BARE_NUMBER, '$1"$2"'), F.lit(f",{marker}]")),
         _event_array_type(),
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"},
     )
 
 
+def _record(text: Column) -> Column:
+    """The event fields of ``text`` if it is exactly one JSON object."""
+    def whole(parsed: Column) -> Column:
+        ends = (F.size(parsed) == 2) & (parsed[1][EVENT_COLUMNS[0]] == F.lit("end"))
+        return F.when(text.startswith("{") & text.endswith("}") & ends, parsed[0])
+
+    return F.transform(F.array(_parsed_with_marker(text)), whole)[0]
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Tag each landing line: ``kind`` is 'blank', 'object' or 'rejected'.
 
     Adds ``record``, the 13 event fields of a line that is exactly one JSON
     object; it is NULL for other lines.
     """
-    line, parsed = F.col("line"), F.col("__parsed")
-    # A generator's output is computed once, however often it is used afterwards.
-    held = lines.select("*", F.explode(F.array(_parsed_with_marker(line))).alias("__parsed"))
-    whole = (F.size(parsed) == 2) & (parsed[1][EVENT_COLUMNS[0]] == F.lit("end")) & parsed[0].isNotNull()
-    is_object = _stripped(line).startswith("{") & _stripped(line).endswith("}") & whole
-    return held.withColumn("record", F.when(is_object, parsed[0])).drop("__parsed").withColumn(
+    # Inside transform, and as a generator's output, a value is computed once, however often it is used.
+    held = lines.select("*", F.explode(F.transform(F.array(_stripped(F.col("line"))), _record)).alias("record"))
+    return held.withColumn(
         "kind",
-        F.when(is_blank(line), F.lit("blank"))
-        .when(F.col("record").isNotNull(), F.lit("object"))
+        F.when(F.col("record").isNotNull(), F.lit("object"))
+        .when(is_blank(F.col("line")), F.lit("blank"))
         .otherwise(F.lit("rejected")),
     )
 
@@ -193,7 +201,7 @@ def scan_events_tolerant(lines: DataFrame) -> DataFrame:
 
 def malformed_event_lines(lines: DataFrame, width: int = 50) -> DataFrame:
     """Rejected lines as a snippet: stripped text cut to ``width`` code points and '...'."""
-    stripped = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
+    stripped = _stripped(F.col("line"))
     return rejected_lines(lines).select(
         "file_name",
         "line_no",
