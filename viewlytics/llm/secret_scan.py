@@ -31,13 +31,13 @@ WINDOW = 20
 ENTROPY_LIMITS = {"hex": 3.0, "alnum": 3.7, "base64": 3.7}
 #: A part of a path that reads as a word: words run together, capitals or one letter, with a short number; or a number.
 WORD = r"(?:(?:[A-Z]?[a-z]{2,}+)++[0-9]{0,4}|[A-Z]{2,}+[0-9]{0,4}|[A-Za-z][0-9]{0,4}|[0-9]{1,8})"
-#: Strings that look random but are no secrets: UUIDs, paths made of words, one letter case without digits, digits alone.
+#: Strings that look random but are no secrets: UUIDs, paths and names made of words, one letter case without digits, digits alone.
 #: Slashes alone make no path, as random base64 has them too.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    rf"^(?=[^/]*/)[/_=+-]*+(?:{WORD}(?:[/_=+-]++|$))++$",
+    rf"^(?=[^/]*/|[^0-9]*$)[/_=+-]*+(?:{WORD}(?:[/_=+-]++|$))++$",
     r"^https?",
-    r"^[^0-9]*$",
+    r"^(?:[^0-9A-Z]*|[^0-9a-z]*)$",
     r"^[0-9_=+/-]+$",
     r"(?i)example|placeholder|changeme",
 )
@@ -126,7 +126,8 @@ def find_secrets(df: DataFrame, text: str = "text", name: str = "secrets",
     """Add column ``name``: spans ``(start, rank, end, value)`` ordered by start, then kind.
 
     ``rank`` is the position in :data:`KINDS`; ``value`` is where the secret
-    itself starts. Entropy spans that touch a pattern's span are left out.
+    itself starts. Entropy spans inside a pattern's span, or touching an assigned
+    secret, are left out; one that goes beyond a pattern's span stays whole.
     An existing column ``name`` is replaced; other columns stay as they are.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -134,7 +135,8 @@ def find_secrets(df: DataFrame, text: str = "text", name: str = "secrets",
     found, tried = free_name(df, "_found"), free_name(df, "_tried")
     df = df.withColumn(found, base).withColumn(tried, _spans(body, CANDIDATE, 3))
     extra = F.filter(F.col(tried), lambda s: ~F.exists(
-        F.col(found), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        F.col(found), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]) & (
+            (b["rank"] == 0) | (b["start"] <= s["start"]) & (s["end"] <= b["end"])))
         & looks_random(F.substring(body, s["start"] + 1, s["end"] - s["start"]), limits, allowed))
     return df.withColumn(name, F.array_sort(F.concat(F.col(found), extra))).drop(found, tried)
 
