@@ -145,7 +145,7 @@ def repeated_paragraphs(df: DataFrame, key: str = "doc_id", text: str = "text",
     identity = F.xxhash64("doc_id", "paragraph").alias("id")
     found = stored(_paragraphs(documents, min_words), "paragraphs")
     distinct = stored(found.groupBy(*same).agg(F.min(F.struct("doc_id", "paragraph", "keys")).alias("first"))
-                      .select(*same, "first.*").select(*same, identity, "keys"), "distinct-paragraphs")
+                      .select(*same, "first.*").select(*same, identity, "keys"), "distinct-paragraphs", release=True)
     lines = documents.select(F.col("id").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
     lines = lines.where(F.length("text") >= 2 * min_words - 1).select(identity, "text")
     groups = similar_groups(distinct, lines, shingle_sets, percent)
