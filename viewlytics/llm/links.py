@@ -31,7 +31,7 @@ def connected(edges: DataFrame) -> DataFrame:
     shrink by a factor in each round. Every round is stored, so none is redone.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    edges, before = stored(edges, "links"), None
+    edges, before = stored(edges, "links", release=True), None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
@@ -43,7 +43,7 @@ def connected(edges: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-        edges = stored(small.select("e.*").where("a > b").distinct(), "links")
+        edges = stored(small.select("e.*").where("a > b").distinct(), "links", release=True)
     roots = edges.select(F.col("b").alias("id")).distinct().withColumn("component", F.col("id"))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
 

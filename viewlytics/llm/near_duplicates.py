@@ -100,7 +100,7 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     # Equal sets need no comparison: the smallest key stands for all of them.
     distinct = sketches.where("id is not null and items > 0").groupBy(*same).agg(
         F.min(F.struct("id", "keys")).alias("first")).select(*same, "first.*")
-    distinct = stored(distinct, "distinct-sets")
+    distinct = stored(distinct, "distinct-sets", release=True)
     groups = similar_groups(distinct, texts.where("id is not null"), shingle_sets, percent)
     named = distinct.drop("keys").join(groups, "id", "left").select(
         *same, F.coalesce("component", "id").alias("component"))

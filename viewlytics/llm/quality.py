@@ -106,32 +106,49 @@ def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.hstack([grams, HABIT_WEIGHT * counts[:, TRIGRAMS:]])
 
 
+def learn(labels: np.ndarray, counts: np.ndarray, seed: int = 7) -> QualityModel:
+    """The space that labelled texts span, and their vectors in it. Without texts all scores are 0.5."""
+    weights = np.log((1 + len(counts)) / (1 + (counts[:, :TRIGRAMS] > 0).sum(axis=0))).astype(np.float32) + 0.1
+    terms = _weighted(counts, weights)
+    size = min(DIMENSIONS, *terms.shape)
+    basis = np.random.default_rng(seed).standard_normal((terms.shape[1], size + 16 if size else 0)).astype(np.float32)
+    for _ in range(4 if size else 0):
+        basis = np.linalg.qr(terms.T @ (terms @ basis))[0]
+    if size:
+        _, _, right = np.linalg.svd(terms @ basis, full_matrices=False)
+        basis = (basis @ right.T)[:, :size]
+    basis = basis.astype(np.float32)
+    return QualityModel(weights, basis, _unit(terms @ basis), labels.astype(np.float64))
+
+
 def fit(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, seed: int = 7) -> QualityModel:
     """Learn the space and keep the labelled vectors, from at most ``per_class`` texts of each class.
 
-    Without any labelled text the model scores every document 0.5.
+    One task learns from the drawn texts, whose number is bounded; the driver gets
+    the finished model. Without any labelled text the model scores every
+    document 0.5.
     """
     drawn = _labels.draw(documents, labels, "quality", {0: per_class, 1: per_class})
-    schema = columns("label long, counts binary")
+    counted, learnt = columns("label long, counts binary"), columns("part string, values binary")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = term_counts(words.encode(batch.column("text").to_pylist()))
-            yield batch_of([(y, r.tobytes()) for y, r in zip(batch.column("label").to_pylist(), rows)], schema)
-
-    rows = sorted(drawn.mapInArrow(count, schema).collect(), key=lambda r: (r["label"], bytes(r["counts"])))
-    counts = np.array([np.frombuffer(r["counts"], dtype=np.float32) for r in rows]).reshape(-1, TRIGRAMS + HABITS)
-    weights = np.log((1 + len(rows)) / (1 + (counts[:, :TRIGRAMS] > 0).sum(axis=0))).astype(np.float32) + 0.1
-    terms = _weighted(counts, weights)
-    size = min(DIMENSIONS, *terms.shape) if len(rows) else 0
-    basis = np.random.default_rng(seed).standard_normal((terms.shape[1], size + 16 if size else 0)).astype(np.float32)
-    for _ in range(4 if size else 0):
-        basis = np.linalg.qr(terms.T @ (terms @ basis))[0]
-    if size:
-        _, _, right = np.linalg.svd(terms @ basis, full_matrices=False)
-        basis = (basis @ right.T)[:, :size]
-    model = QualityModel(weights, basis.astype(np.float32), np.zeros((0, size), np.float32), np.zeros(0))
-    return model._replace(vectors=model.project(counts), labels=np.array([r["label"] for r in rows], dtype=np.float64))
+            yield batch_of([(y, r.tobytes()) for y, r in zip(batch.column("label").to_pylist(), rows)], counted)
+
+    def model_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((y, c) for b in batches for y, c in zip(*(b.column(k).to_pylist() for k in ("label", "counts"))))
+        counts = np.frombuffer(b"".join(c for _, c in rows), dtype=np.float32).reshape(-1, TRIGRAMS + HABITS)
+        model = learn(np.array([y for y, _ in rows]), counts, seed)
+        yield batch_of([(name, part.tobytes()) for name, part in model._asdict().items()], learnt)
+
+    rows = drawn.mapInArrow(count, counted).repartition(1).mapInArrow(model_of, learnt).collect()
+    if not rows:
+        return learn(np.zeros(0), np.zeros((0, TRIGRAMS + HABITS), dtype=np.float32))
+    parts = {r["part"]: np.frombuffer(r["values"], dtype=np.float64 if r["part"] == "labels" else np.float32) for r in rows}
+    projection = parts["projection"].reshape(TRIGRAMS + HABITS, -1)
+    vectors = parts["vectors"].reshape(-1, projection.shape[1]) if len(parts["labels"]) else projection[:0]
+    return QualityModel(parts["weights"], projection, vectors, parts["labels"])
 
 
 def score_quality(df: DataFrame, model: QualityModel, text: str = "text", name: str = "quality_score") -> DataFrame:
