@@ -13,7 +13,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlytics.operators import delivery as _delivery
-from viewlytics.operators import anomalies, engagement, keys, kpis, patterns, propensity, quality, sessions, silver
+from viewlytics.operators import anomalies, engagement, households as _households, keys, kpis, patterns, propensity, quality, sessions, silver
 from viewlytics.operators import last_watched as _lw
 from viewlytics.plans import warehouse
 from viewlytics.session import ensure_utc, new_work_dir
@@ -180,6 +180,15 @@ def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.user_engagement_summary(Silver(spark, data_dir).sessions)
 
 
+def continue_watching(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Silver(spark, data_dir)
+    return engagement.continue_watching(s.raw("raw_events"), s.videos)
+
+
+def households(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _households.households(read_table(spark, data_dir, "raw_events"))
+
+
 def video_watch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.video_watch_stats(Silver(spark, data_dir).events)
 

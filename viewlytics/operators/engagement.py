@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlytics.operators.silver import fact_events
+
 
 
 def _is_watch():
@@ -158,6 +160,26 @@ def session_duration_percentiles(sessions: DataFrame, accuracy: int = 10000) ->
     )
 
 
+def continue_watching(raw_events: DataFrame, videos: DataFrame) -> DataFrame:
+    """Each user's started but unfinished videos, the one watched last first.
+
+    Re-sent events count once. A video listed with several lengths has the
+    greatest; one without a length is left out. A user has at most one row for
+    each video of the catalogue.
+    """
+    sent = raw_events.where(
+        (F.col("event_name") == "watch_time") & F.col("user_id").isNotNull() & F.col("video_id").isNotNull()).distinct()
+    watched = fact_events(sent).groupBy("user_id", "video_id").agg(
+        F.sum("value").alias("watched_seconds"), F.max("event_timestamp").alias("last_watched_at"))
+    lengths = videos.groupBy("video_id").agg(F.max("duration_seconds").alias("duration_seconds"))
+    open_ = watched.join(lengths, "video_id").where(
+        (F.col("watched_seconds") > 0) & (F.col("watched_seconds") < F.col("duration_seconds")))
+    latest = Window.partitionBy("user_id").orderBy(F.col("last_watched_at").desc_nulls_last(), "video_id")
+    return open_.select(
+        "user_id", F.row_number().over(latest).cast("long").alias("position"), "video_id", "watched_seconds",
+        "duration_seconds", "last_watched_at")
+
+
 # Reference SQL (DuckDB) of the exact analytics, used by the tests.
 def _events_sql(body: str) -> str:
     from viewlytics.operators.silver import FACT_EVENTS_SQL

@@ -84,9 +84,9 @@ def first_session_features(
             F.coalesce(F.col("first_device_os"), F.lit("unknown")).alias("device_os"),
             F.coalesce(F.col("subscription_tier"), F.lit("unknown")).alias("subscription_tier"),
             F.coalesce(F.col("age_group"), F.lit("unknown")).alias("age_group"),
-            F.when(elapsed_hours(start, F.col("second_start")).isNotNull(),
-                   elapsed_hours(start, F.col("second_start")) <= F.lit(hours))
-            .when(elapsed_hours(start, F.lit(latest).cast("timestamp")) > F.lit(hours), F.lit(False))
+            # Known only once the time to return is over, for those who came back early as well.
+            F.when(elapsed_hours(start, F.lit(latest).cast("timestamp")) > F.lit(hours),
+                   F.coalesce(elapsed_hours(start, F.col("second_start")) <= F.lit(hours), F.lit(False)))
             .cast("double").alias("returned"),
         )
     )

@@ -40,6 +40,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "true",
+    # A ragged row fails the read even if only some columns are used.
+    "columnPruning": "false",
 }
 
 
@@ -57,11 +59,7 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
 
 
 def _read_csv(spark: SparkSession, paths: str | Sequence[str], schema) -> DataFrame:
-    # Column pruning inside the CSV parser would let a ragged row pass
-    # FAILFAST when only some columns are read, so it is switched off.
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    df = spark.read.options(**_CSV_OPTIONS).schema(schema).csv(_as_list(paths))
-    return df
+    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(_as_list(paths))
 
 
 def read_users_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
