@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from viewlytics.llm import words
 
-#: Word positions that each seed reads.
+#: Word positions that each seed reads. Items too short for them are looked up whole.
 MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 3, 4, 6, 8))
 #: Least words of an overlap; a shorter item has to be met whole.
 MIN_WORDS = 13
@@ -37,11 +37,17 @@ LEAK = T.StructType([
 ])
 
 
+def _masks(size: int) -> tuple[tuple[int, ...], ...]:
+    """The masks for an item of ``size`` words; one that reads every word if no other fits."""
+    fitting = tuple(m for m in MASKS if m[-1] < size)
+    return fitting or ((tuple(range(size)),) if size else ())
+
+
 def _seeds(hashes: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     n = len(hashes) - mask[-1]
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
-    total = np.full(n, len(mask) * 31 + mask[1], dtype=np.uint64)
+    total = np.full(n, len(mask) * 31 + sum(mask[1:2]), dtype=np.uint64)
     for k, j in enumerate(mask):
         total += hashes[j:j + n] * np.uint64(2 * k + 3) ** np.uint64(9)
     return words.mix(total)
@@ -56,25 +62,27 @@ class SeedIndex(NamedTuple):
     item: np.ndarray
     position: np.ndarray
     marked: np.ndarray
+    masks: tuple[tuple[int, ...], ...] = MASKS
 
     @classmethod
     def build(cls, items: list[tuple]) -> SeedIndex:
-        """Index ``(id, text)`` pairs. Items without text, or too short for a seed, are never met."""
+        """Index ``(id, text)`` pairs. Items without words are never met."""
         ids, texts = [i for i, _ in items], words.encode(t for _, t in items)
         hashes = [words.split_words([t], words.NON_WORD).hashes for t in texts]
-        found = [(_seeds(h, m), i) for i, h in enumerate(hashes) for m in MASKS]
+        found = [(_seeds(h, m), i) for i, h in enumerate(hashes) for m in _masks(len(h))]
         seeds = np.concatenate([s for s, _ in found] or [np.zeros(0, np.uint64)])
         item = np.concatenate([np.full(len(s), i) for s, i in found] or [np.zeros(0, int)])
         position = np.concatenate([np.arange(len(s)) for s, _ in found] or [np.zeros(0, int)])
         order = np.argsort(seeds, kind="stable")
         marked = np.zeros(1 << FILTER_BITS, dtype=bool)
         marked[seeds >> np.uint64(64 - FILTER_BITS)] = True
-        return cls(ids, hashes, seeds[order], item[order], position[order], marked)
+        masks = tuple(sorted({m for size in {len(h) for h in hashes} for m in _masks(size)}))
+        return cls(ids, hashes, seeds[order], item[order], position[order], marked, masks)
 
     def hits(self, hashes: np.ndarray) -> set[tuple[int, int]]:
         """``(item, shift)`` of every alignment that shares a seed; the shift is where the item would begin."""
         out = set()
-        for mask in MASKS:
+        for mask in self.masks:
             seeds = _seeds(hashes, mask)
             at = np.flatnonzero(self.marked[seeds >> np.uint64(64 - FILTER_BITS)])
             left = np.searchsorted(self.seeds, seeds[at], side="left")
@@ -113,8 +121,10 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", name: st
     """Add column ``name``: the benchmark items that each text holds, one entry per place.
 
     An entry has ``item_id``, the agreeing and all words of the overlap, and
-    its place in code points. Null and empty texts hold none. ``benchmark``
-    has ``item_id`` and ``text``; rows and other columns of ``df`` stay.
+    its place in code points. Null and empty texts hold none. Items of fewer
+    words than a seed spans are found where all their words stand in order.
+    ``benchmark`` has ``item_id`` and ``text``. Rows and other columns of ``df``
+    stay; a column already called ``name`` is replaced.
     """
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = 1 + size // part_bytes
@@ -142,7 +152,7 @@ def _lookup(df: DataFrame, items: list[tuple]):
                 offset = 0
                 leaks = [[] for _ in part]
                 rough = set()
-                for mask in MASKS:
+                for mask in seen.masks:
                     near = seen.marked[_seeds(found.hashes, mask) >> np.uint64(64 - FILTER_BITS)]
                     rough.update(np.unique(found.text[:len(near)][near]).tolist())
                 for i, body in enumerate(part):
