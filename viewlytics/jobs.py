@@ -13,7 +13,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlytics.operators import delivery as _delivery
-from viewlytics.operators import anomalies, engagement, households as _households, keys, kpis, patterns, propensity, quality, sessions, silver
+from viewlytics.operators import anomalies, engagement, history, households as _households, keys, kpis, patterns, propensity, quality, sessions, silver
 from viewlytics.operators import last_watched as _lw
 from viewlytics.plans import warehouse
 from viewlytics.session import ensure_utc, new_work_dir
@@ -361,6 +361,13 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gold row as it stood at the end of each landing day. The log is parsed once."""
+    lines, videos = _lines(spark, data_dir), Silver(spark, data_dir).videos
+    events = _written(spark, history.landed_events(lines), "silver", "landed_events")
+    return history.kpi_history(events, history.landing_days(lines), videos)
+
+
 # --- models ----------------------------------------------------------------
 
 

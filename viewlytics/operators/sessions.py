@@ -94,12 +94,12 @@ def session_ranks(events: DataFrame) -> DataFrame:
     return rank_sessions(totals).select("session_id", "user_id", "session_start_time", "session_rank")
 
 
-def session_parts(events: DataFrame) -> DataFrame:
-    """Totals and earliest event per ``(session_id, user_id)`` of some events.
+def session_parts(events: DataFrame, *by: str) -> DataFrame:
+    """Totals and earliest event per ``(session_id, user_id)``, and columns ``by``, of some events.
 
     Parts of several sets of events add up: see :func:`merged_parts`.
     """
-    return _with_session(events).groupBy("session_id", "user_id").agg(*_totals(), F.min(_touch()).alias("first"))
+    return _with_session(events).groupBy("session_id", "user_id", *by).agg(*_totals(), F.min(_touch()).alias("first"))
 
 
 def merged_parts(parts: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ models are narrow transformations with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +58,12 @@ def dim_devices(raw_devices: DataFrame) -> DataFrame:
     )
 
 
-def fact_events(raw_events: DataFrame) -> DataFrame:
+def fact_events(raw_events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed events: surrogate key, parsed instant and numeric value.
 
     ``event_id`` hashes session_id, the raw timestamp text and event_name, so
     same-instant events of one session share it. A bad timestamp gives NULL;
-    a value that is not a number fails the job.
+    a value that is not a number fails the job. Columns in ``keep`` come along.
     """
     return raw_events.select(
         surrogate_key("session_id", "timestamp", "event_name").alias("event_id"),
@@ -73,6 +75,7 @@ def fact_events(raw_events: DataFrame) -> DataFrame:
         strict_double("value").alias("value"),
         "device_os",
         "app_version",
+        *keep,
     )
 
 
