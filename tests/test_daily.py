@@ -75,6 +75,58 @@ def test_daily_runs_equal_a_full_load(spark, tmp_path, landed, monkeypatch, most
     assert daily.published_kpis(store).where("table_name = 'kpi_new_user_conversion' and hits <= total").count() == 1
 
 
+def gold_rows(store):
+    return {tuple(r)[:4]: tuple(r)[4:6] for r in daily.published_kpis(store).collect()}
+
+
+@pytest.mark.parametrize("typed_with_files", [True, False])
+def test_corrected_files_replace_what_they_gave(spark, tmp_path, landed, monkeypatch, typed_with_files):
+    folder = tmp_path / "landing in=1%"
+    folder.mkdir()
+    files = []
+    for i, path in enumerate(landed):
+        files.append(str(folder / f"{i} a.jsonl"))
+        pathlib.Path(files[-1]).write_bytes(pathlib.Path(path).read_bytes())
+    store = TableStore(spark, str(tmp_path / "store"))
+    videos = silver.dim_videos(jobs.read_table(spark, data_dir("odd"), "raw_videos"))
+    daily.update_warehouse(store, files[:3], videos)
+    daily.update_warehouse(store, files[3:], videos)
+    if not typed_with_files:
+        store.replace(store.read("silver", "fact_events"), "silver", "fact_events")
+    before = gold_rows(store)
+    # Made-up corrections: one file without some of its lines, one with a damaged line only, an empty one.
+    lines = pathlib.Path(files[1]).read_text(encoding="utf-8").split("\n")
+    pathlib.Path(files[1]).write_text("\n".join(t for t in lines if "android" not in t), encoding="utf-8")
+    pathlib.Path(files[2]).write_text("{bad", encoding="utf-8")
+    pathlib.Path(files[5]).write_text("", encoding="utf-8")
+    os.rename(files[0], files[0] + ".gone")  # other files are not read
+    snapshot = store.snapshot()
+
+    def stop(self):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Change, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            daily.reload_corrected_files(store, [files[1], files[2], files[5]], videos)
+    assert store.snapshot() == snapshot
+    told = daily.reload_corrected_files(store, [files[1], files[2], files[5]], videos).collect()
+    os.rename(files[0] + ".gone", files[0])
+
+    after = gold_rows(store)
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in told} == {
+        k: before.get(k, (None, None)) + after.get(k, (None, None)) for k in before | after}
+    assert before != after and len(told) == len(before | after)
+    fresh = TableStore(spark, str(tmp_path / "fresh"))
+    daily.update_warehouse(fresh, files, videos)
+    again = daily.reload_corrected_files(store, [files[1], files[2], files[5]], videos)
+    assert again.where("total_before is distinct from total_after or hits_before is distinct from hits_after").isEmpty()
+    for layer, name in (("bronze", "raw_events"), ("bronze", "raw_events_rejected"), ("bronze", "landing_files"),
+                        ("silver", "fact_events"), ("silver", "fact_sessions"), ("gold", "kpi_new_user_conversion"),
+                        ("gold", "kpi_retention_by_genre"), ("gold", "kpi_device_drop_off")):
+        assert rows(store.read(layer, name)) == rows(fresh.read(layer, name)), name
+
+
 def test_erased_users_are_in_no_file(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     names = ("raw_users", "raw_videos", "raw_devices", "raw_events")

@@ -25,6 +25,8 @@ from viewlytics.sources.tables import Change, TableStore
 PARTS = ("session_parts", "session_videos", "session_devices")
 MOST_PARTS = 20
 LOADED = "landing_files"
+#: Hidden column of bronze and typed events: the landing file that each came from.
+ORIGIN = ("file_name",)
 
 
 def _parts_of(events: DataFrame) -> dict[str, DataFrame]:
@@ -72,9 +74,9 @@ def update_warehouse(store: TableStore, files: Sequence[str], videos: DataFrame)
     if change.parts("silver", "fact_events") and not change.parts("silver", "session_parts"):
         for name, part in _parts_of(change.read("silver", "fact_events")).items():
             change.replace(part, "silver", name)
-    raw = warehouse.load_lines(change, landing.read_landing_lines(spark, new), add=True)
+    raw = warehouse.load_lines(change, landing.read_landing_lines(spark, new), add=True, also=ORIGIN)
     change.append(spark.createDataFrame([(f,) for f in new], "path string"), "bronze", LOADED)
-    events = change.append(silver.fact_events(raw), "silver", "fact_events")
+    events = change.append(silver.fact_events(raw, keep=ORIGIN), "silver", "fact_events", hide=ORIGIN)
     for name, part in _parts_of(events).items():
         if change.parts("silver", name) < MOST_PARTS:
             change.append(part, "silver", name)
@@ -85,6 +87,59 @@ def update_warehouse(store: TableStore, files: Sequence[str], videos: DataFrame)
     return len(new)
 
 
+def reload_corrected_files(store: TableStore, files: Sequence[str], videos: DataFrame) -> DataFrame:
+    """Replace all that landing files gave by what their corrected versions under the same paths give.
+
+    Reads these files alone. Their earlier events and rejected lines go, the new
+    ones come in, and only the sessions that either touches are built again from
+    stored events. A file that was not loaded before is simply loaded. All tables
+    change together; a run that stops part-way is run again, and one that brings
+    nothing new leaves the same rows.
+
+    Returns every gold row that existed before or exists now, with ``total`` and
+    ``hits`` ``_before`` and ``_after``; null where the row is missing.
+    """
+    spark = store.spark
+    ensure_utc(spark)
+    before, change, paths = published_kpis(store), Change(store), list(dict.fromkeys(files))
+    stored = change.read("bronze", "raw_events", ORIGIN).select("file_name").union(
+        change.read("bronze", warehouse.QUARANTINE).select("file_name"))
+    names = change.replace(landing.file_names(stored, paths), "bronze", "reloaded_files")
+    gone = change.remove("bronze", "raw_events", names)
+    change.remove("bronze", warehouse.QUARANTINE, names)
+    typed = change.remove("silver", "fact_events", names)
+    if typed.count() != gone.count():
+        # Events that were typed without their file: type the remaining ones again.
+        change.replace(silver.fact_events(change.read("bronze", "raw_events", ORIGIN), keep=ORIGIN), "silver", "fact_events", hide=ORIGIN)
+    raw = warehouse.load_lines(change, landing.read_landing_lines(spark, paths), add=True, also=ORIGIN)
+    new = change.append(silver.fact_events(raw, keep=ORIGIN), "silver", "fact_events", hide=ORIGIN)
+    known = spark.createDataFrame([(p,) for p in paths], "path string")
+    if change.parts("bronze", LOADED):
+        known = known.join(change.read("bronze", LOADED), "path", "left_anti")
+    change.append(known, "bronze", LOADED)
+
+    touched = change.replace(gone.select("session_id").union(new.select("session_id")).where(
+        "session_id is not null").distinct(), "silver", "reloaded_sessions")
+    events = change.read("silver", "fact_events")
+    complete = all(change.parts("silver", name) for name in PARTS)
+    for name, part in _parts_of(events.join(touched, "session_id", "left_semi") if complete else events).items():
+        if complete:
+            part = part.unionByName(change.read("silver", name).join(touched, "session_id", "left_anti"))
+        change.replace(part, "silver", name)
+    _refresh_sessions_and_kpis(change, videos)
+    change.commit()
+    return changed_kpis(before, published_kpis(store))
+
+
+def changed_kpis(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of :func:`published_kpis` at two moments side by side."""
+    keys = ("table_name", "genre", "device_os", "app_version")
+    both = before.select(*keys, F.struct("total", "hits").alias("before"), F.lit(None).alias("after")).union(
+        after.select(*keys, F.lit(None), F.struct("total", "hits")))
+    return both.groupBy(*keys).agg(*[
+        F.max(f"{when}.{c}").alias(f"{c}_{when}") for when in ("before", "after") for c in ("total", "hits")])
+
+
 def published_kpis(store: TableStore) -> DataFrame:
     """The gold tables in one: ``total`` and ``hits`` are the counts behind each rate."""
     def row(name: str, total: str, hits: str, rate: str, *keys: str):
@@ -131,8 +186,9 @@ def erase_users(store: TableStore, users: DataFrame) -> tuple[DataFrame, list[st
     tables = [*USER_TABLES, ("silver", "fact_sessions"), *[("gold", t) for t in GOLD_TABLES]]
     before = {t: store.row_count(*t) for t in tables}
     for layer, name in USER_TABLES:
-        change.replace(change.read(layer, name).join(listed, "user_id", "left_anti").select(
-            *change.read(layer, name).columns), layer, name)
+        hidden = ORIGIN if name in ("raw_events", "fact_events") else ()
+        rows = change.read(layer, name, hidden)
+        change.replace(rows.join(listed, "user_id", "left_anti").select(*rows.columns), layer, name, hide=hidden)
     if change.parts("bronze", "raw_events_rejected"):
         rejected = change.read("bronze", "raw_events_rejected")
         words = rejected.select("line", F.explode(F.regexp_extract_all("line", F.lit(r"[^\s\"',:{}\[\]]+"), F.lit(0))).alias("user_id"))

@@ -54,14 +54,17 @@ def replace_table(store: TableStore, df: DataFrame, layer: str, name: str) -> in
     return store.replace(df, layer, name)
 
 
-def load_lines(change: Change, lines: DataFrame, add: bool = False) -> DataFrame:
-    """Write the bronze events and the rejected lines of a landing log in one pass; returns the new events."""
+def load_lines(change: Change, lines: DataFrame, add: bool = False, also: Sequence[str] = ()) -> DataFrame:
+    """Write the bronze events and the rejected lines of a landing log in one pass; returns the new events.
+
+    Events are stored with the hidden column ``file_name``, which ``also`` may ask for.
+    """
     record = [F.col("record")[c].alias(c) for c in RAW_EVENTS.fieldNames()]
     rejected = F.col("kind") == "rejected"
     dealt = landing.classify_lines(lines).where(F.col("kind") != "blank").select(
-        "kind", *record, *[F.when(rejected, F.col(c)).alias(c) for c in ("file_name", "line_no", "line")])
+        "kind", *record, "file_name", *[F.when(rejected, F.col(c)).alias(c) for c in ("line_no", "line")])
     schema = StructType([f for f in dealt.schema if f.name in ("file_name", "line_no", "line")])
-    new = change.split(dealt, "bronze", {"object": ("raw_events", RAW_EVENTS), "rejected": (QUARANTINE, schema)}, add)
+    new = change.split(dealt, "bronze", {"object": ("raw_events", RAW_EVENTS), "rejected": (QUARANTINE, schema)}, add, also)
     return new["raw_events"]
 
 

@@ -77,6 +77,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI."""
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.makeQualified(hpath).toUri().toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Content of a small UTF-8 file."""
     hpath, fs = _hadoop_path(spark, path)

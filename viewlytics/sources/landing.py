@@ -22,6 +22,7 @@ from viewlytics.schemas import (
     RAW_USERS,
     RAW_VIDEOS,
 )
+from viewlytics.session import qualified
 
 # A value no export writes, so a quoted empty field stays the empty string
 # while an unquoted empty field becomes NULL.
@@ -107,6 +108,22 @@ def read_landing_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataF
         "file_name", (F.col("place") + F.col("before")).cast("long").alias("line_no"), "line")
 
 
+def file_names(stored: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Of the ``file_name`` values in ``stored``, those that :func:`read_landing_lines` gave for ``paths``.
+
+    A path may be a file or the folder that holds it; it need not exist any more.
+    """
+    spark = stored.sparkSession
+
+    def plain(path: str) -> Column:
+        return F.regexp_replace(path, "^file:/+", "file:/")
+
+    given = spark.createDataFrame([(qualified(spark, p),) for p in paths], "path string").select(plain("path").alias("path"))
+    each = stored.select("file_name").distinct().select(
+        "file_name", F.explode(F.array(plain("file_name"), F.regexp_replace(plain("file_name"), "/[^/]*$", ""))).alias("path"))
+    return each.join(given, "path", "left_semi").select("file_name").distinct()
+
+
 def _event_array_type() -> str:
     fields = ", ".join(f"`{c}` string" for c in EVENT_COLUMNS)
     return f"array<struct<{fields}>>"

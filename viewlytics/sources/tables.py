@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewlytics.session import delete_own, list_dir, path_exists, publish_text, read_text
@@ -50,9 +52,12 @@ class TableStore:
         tables = json.loads(read_text(self.spark, f"{self.root}/snapshots/{names[-1]}"))
         return int(names[-1].removesuffix(".json")), {k: Table(*v) for k, v in tables.items()}
 
-    def load(self, table: Table) -> DataFrame:
-        """The rows of a table of some snapshot."""
+    def load(self, table: Table, also: Sequence[str] = ()) -> DataFrame:
+        """The rows of a table of some snapshot, with text columns ``also`` that were hidden when it was written."""
         schema = StructType.fromJson(table.schema)
+        for name in also:
+            if name not in schema.names:
+                schema = schema.add(name, "string")
         if not table.folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in table.folders))
@@ -137,29 +142,52 @@ class Change:
             self.tables[table] = Table(schema.jsonValue(), folders)
             self.replaced.add(table)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.store.load(self.tables[f"{layer}/{name}"])
+    def read(self, layer: str, name: str, also: Sequence[str] = ()) -> DataFrame:
+        return self.store.load(self.tables[f"{layer}/{name}"], also)
 
     def parts(self, layer: str, name: str) -> int:
         """In how many folders the table lies; 0 if it does not exist."""
         return len(self.tables[f"{layer}/{name}"].folders) if f"{layer}/{name}" in self.tables else 0
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Write ``df`` as the table's new content, and return it as stored."""
-        self._put(f"{layer}/{name}", df.schema, [self._written(df, layer, name)], add=False)
+    def replace(self, df: DataFrame, layer: str, name: str, hide: Sequence[str] = ()) -> DataFrame:
+        """Write ``df`` as the table's new content, and return it as stored.
+
+        Columns in ``hide`` are written but are not the table's; only who asks for them reads them.
+        """
+        self._put(f"{layer}/{name}", df.drop(*hide).schema, [self._written(df, layer, name)], add=False)
         return self.read(layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def append(self, df: DataFrame, layer: str, name: str, hide: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` to be added to the table, and return the added rows as stored."""
         folder = self._written(df, layer, name)
-        self._put(f"{layer}/{name}", df.schema, [folder], add=True)
-        return self.store.load(Table(df.schema.jsonValue(), [folder]))
+        self._put(f"{layer}/{name}", df.drop(*hide).schema, [folder], add=True)
+        return self.store.load(Table(df.drop(*hide).schema.jsonValue(), [folder]))
 
-    def split(self, df: DataFrame, layer: str, tables: dict[str, tuple[str, StructType]], add: bool) -> dict[str, DataFrame]:
+    def remove(self, layer: str, name: str, keys: DataFrame) -> DataFrame:
+        """Take out the rows whose value in the one column of ``keys`` is among these; returns the removed rows.
+
+        The column may be a hidden one. Folders that hold no such row stay as they are.
+        """
+        key, table = keys.columns[0], self.tables[f"{layer}/{name}"]
+        if not table.folders:
+            return self.read(layer, name)
+        folder = F.regexp_extract("_metadata.file_path", ".*/([0-9a-f]{32})/", 1).alias("folder")
+        held = self.store.load(table, (key,)).select(key, folder).distinct().join(keys, key, "left_semi")
+        touched = {r["folder"] for r in held.select("folder").distinct().collect()}
+        old = [f for f in table.folders if f.split("/")[2] in touched]
+        rows = self.store.load(Table(table.schema, old), (key,))
+        if old:
+            left = self._written(rows.join(keys, key, "left_anti"), layer, name)
+            self._put(f"{layer}/{name}", StructType.fromJson(table.schema), [
+                *(f for f in table.folders if f not in old), left], add=False)
+        return rows.join(keys, key, "left_semi")
+
+    def split(self, df: DataFrame, layer: str, tables: dict[str, tuple[str, StructType]], add: bool,
+              also: Sequence[str] = ()) -> dict[str, DataFrame]:
         """Write ``df`` once and deal its rows to several tables by their ``kind``.
 
         ``tables`` gives name and schema for each kind. Returns the new rows of
-        each table as stored; rows of other kinds are in none.
+        each table as stored, with hidden columns ``also``; rows of other kinds are in none.
         """
         folder = self._written(df, layer, next(iter(tables.values()))[0], "kind")
         new = {}
@@ -167,7 +195,7 @@ class Change:
             part = f"{folder}/kind={kind}"
             folders = [part] if path_exists(self.store.spark, f"{self.store.root}/{part}") else []
             self._put(f"{layer}/{name}", schema, folders, add)
-            new[name] = self.store.load(Table(schema.jsonValue(), folders))
+            new[name] = self.store.load(Table(schema.jsonValue(), folders), also)
         return new
 
     def commit(self) -> None:
