@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from viewlytics.llm.links import similar_groups
 from viewlytics.llm.near_duplicates import band_keys
-from viewlytics.llm.tables import batch_of, columns, free_name, stored
+from viewlytics.llm.tables import batch_of, columns, discard, free_name, stored
 from viewlytics.llm.words import MULTIPLIER, encode, mix, power_tables, shingle_sets, slices, split_words
 
 MIN_WORDS = 5
@@ -238,15 +238,18 @@ def repeated_paragraphs(df: DataFrame, key: str = "doc_id", text: str = "text",
     documents = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     same = ["items", "sum", "mixed"]
     identity = F.xxhash64("doc_id", "paragraph").alias("id")
-    found = stored(_paragraphs(documents, min_words), "paragraphs")
-    distinct = stored(found.groupBy(*same).agg(F.min(F.struct("doc_id", "paragraph", "keys")).alias("first"))
+    keyed = stored(_paragraphs(documents, min_words), "keyed-paragraphs")
+    distinct = stored(keyed.groupBy(*same).agg(F.min(F.struct("doc_id", "paragraph", "keys")).alias("first"))
                       .select(*same, "first.*").select(*same, identity, "keys"), "distinct-paragraphs", release=True)
+    # From here on only distinct paragraphs need their band keys, most of the table's size.
+    found = stored(keyed.drop("keys"), "paragraphs")
+    discard(keyed)
     lines = documents.select(F.col("id").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
     lines = lines.where(F.length("text") >= 2 * min_words - 1).select(identity, "text")
     groups = similar_groups(distinct, lines, shingle_sets, percent)
     named = distinct.drop("keys").join(groups, "id", "left").select(
         *same, F.coalesce("component", "id").alias("component_id"))
-    placed = found.drop("keys").join(named, same)
+    placed = found.join(named, same)
     spread = placed.groupBy("component_id").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
         F.min(F.struct("doc_id", "paragraph")).alias("first")).where("low < high")

@@ -12,6 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from viewlytics.session import new_work_dir
 
 
+#: Folders that this process has written, by their last part, which is unique.
+_written: dict[str, str] = {}
+
+
 def stored(df: DataFrame, name: str, release: bool = False) -> DataFrame:
     """Write ``df`` to a fresh folder below the shared one and read it back.
 
@@ -21,6 +25,7 @@ def stored(df: DataFrame, name: str, release: bool = False) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    _written[path.rsplit("/", 1)[-1]] = path
     if release:
         # The first collection runs the finalizers that still hold the steps, the second frees them.
         collect = df.sparkSession.sparkContext._jvm.System.gc
@@ -30,6 +35,15 @@ def stored(df: DataFrame, name: str, release: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(df: DataFrame) -> None:
+    """Delete the folder behind a table that :func:`stored` gave in this process. Nothing may read it any more."""
+    context = df.sparkSession.sparkContext
+    for folder in {file.rsplit("/", 2)[-2] for file in df.inputFiles()}:
+        if path := _written.pop(folder, None):
+            place = context._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(context._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores before it as keep it apart from the columns of ``df``."""
     taken = {c.lower() for c in df.columns}
