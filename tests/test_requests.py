@@ -9,7 +9,7 @@ from oracle import data_dir
 from viewlytics import jobs
 from viewlytics.operators import engagement, households, kpis, silver
 from viewlytics.plans import exports, warehouse
-from viewlytics.schemas import RAW_EVENTS
+from viewlytics.schemas import RAW_EVENTS, RAW_USERS
 from viewlytics.session import new_work_dir
 from viewlytics.sources.tables import TableStore
 
@@ -74,6 +74,21 @@ def test_exports_hold_all_rows_of_a_user_and_no_others(spark):
         assert sorted(m["user_id"] for m in mine) == sorted(r.user_id for r in rows)
 
 
+def test_exports_take_about_one_file_a_user(spark):
+    store = TableStore(spark, new_work_dir(spark, "export-test"))
+    for name in ("raw_videos", "raw_devices"):
+        store.replace(jobs.read_table(spark, data_dir("odd"), name), "bronze", name)
+    users = spark.range(150).select(F.format_string("u%03d", "id").alias("user_id"))
+    text = F.lit(None).cast("string")
+    store.replace(users.select("user_id", *[text.alias(c) for c in RAW_USERS.fieldNames() if c != "user_id"]), "bronze", "raw_users")
+    events = users.crossJoin(spark.range(20).select(F.concat(F.lit("s"), "id").alias("session_id")))
+    store.replace(events.select(*[c if c in events.columns else text.alias(c) for c in RAW_EVENTS.fieldNames()]), "bronze", "raw_events")
+    warehouse.build_silver(spark, store)
+    found = exports.export_user_data(store, users, new_work_dir(spark, "export-out"))
+    assert found.count() == 150 * (1 + 20 + 1 + 20 + 20)
+    assert len(found.inputFiles()) < 2 * 150
+
+
 def test_conversion_by_tier_and_month(spark):
     sessions = spark.createDataFrame([("a", 1, 30.0), ("b", 1, 29.0), ("c", 1, None), ("a", 2, 0.0), (None, 1, 99.0)],
                                      "user_id string, session_rank long, total_watch_time double")
