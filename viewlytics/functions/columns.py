@@ -122,8 +122,7 @@ def present(c: Column | str) -> Column:
 
 def trim_blank_to_null(c: Column | str) -> Column:
     """Remove outer spaces, tabs, CR and LF; text that is then empty becomes NULL."""
-    trimmed = F.regexp_replace(_col(c), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    return F.when(trimmed != F.lit(""), trimmed)
+    return F.nullif(F.btrim(_col(c), F.lit(" \t\r\n")), F.lit(""))
 
 
 def last_watched_payload(user: Column | str, video: Column | str) -> Column:

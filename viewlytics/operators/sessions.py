@@ -146,7 +146,9 @@ def _slices(events: DataFrame, gap_minutes: int) -> DataFrame:
     """
     width = max(1, int(gap_minutes) * 60_000_000)
     timed = events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    return timed.withColumn("slice", F.floor(F.unix_micros("event_timestamp") / F.lit(width)))
+    sliced = timed.withColumn("slice", F.floor(F.unix_micros("event_timestamp") / F.lit(width)))
+    # Never null here. A join on the slice implies this filter on one side only; said for both, they share what comes before.
+    return sliced.where(F.col("slice").isNotNull())
 
 
 def _numbered_slices(sliced: DataFrame, gap_minutes: int) -> DataFrame:
