@@ -50,7 +50,7 @@ _CSV_OPTIONS = {
 # where the one before it ended, so strings are always passed over whole. A number before a colon would
 # be a key, which JSON does not allow, so it gets no quotes and the line is rejected.
 _BARE_NUMBER = (
-    r'\G((?:[^"\-0-9]|"(?:[^"\\]|\\.)*+")*+)'
+    r'\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
     r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=[\s,\]}])(?!\s*:)"
 )
 
